@@ -1,0 +1,16 @@
+"""Join helpers that keep broadcasts behind a checked size."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables up to this many rows are shipped to every task instead of
+# shuffling the fact side; beyond it Spark falls back to a sort-merge join,
+# with adaptive execution splitting skewed keys.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast only after counting at most ``max_rows + 1`` rows of ``df``."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
