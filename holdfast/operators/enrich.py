@@ -17,13 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.money import amount_usd, line_amount
-from holdfast.operators.joins import broadcast_if_small
 from holdfast.schemas import RATE_COLUMNS, VENDOR_ADDRESS_COLUMNS
 
-# The rate table lists about thirty currencies; it is always broadcast after
-# its size is checked.
-RATE_BROADCAST_ROWS = 10_000
-
 
 def price(valid: DataFrame, products: DataFrame, keep_price_currency: bool = False) -> DataFrame:
     """Add ``product_name`` after ``product_id`` and set ``sale_amount`` to price x quantity.
@@ -37,7 +32,7 @@ def price(valid: DataFrame, products: DataFrame, keep_price_currency: bool = Fal
     ]
     if keep_price_currency:
         lookup_cols.append(F.col("product_price_currency"))
-    lookup = broadcast_if_small(products.where(F.col("product_id").isNotNull()).select(*lookup_cols))
+    lookup = products.where(F.col("product_id").isNotNull()).select(*lookup_cols)
     joined = valid.join(lookup, F.col("product_id") == F.col("_p_id"), "inner")
     out = []
     for c in valid.columns:
@@ -57,16 +52,14 @@ def add_vendor(priced: DataFrame, vendors: DataFrame, with_address: bool = False
     cols = [F.col("vendor_id").alias("_v_id"), F.col("vendor_name")]
     if with_address:
         cols += [F.col(c) for c in VENDOR_ADDRESS_COLUMNS]
-    lookup = broadcast_if_small(vendors.select(*cols))
+    lookup = vendors.select(*cols)
     joined = priced.join(lookup, F.col("vendor_id") == F.col("_v_id"), "inner")
     return joined.drop("_v_id")
 
 
 def add_usd(df: DataFrame, rates: DataFrame, keep_rate_columns: bool = True) -> DataFrame:
     """Append the matched rate row and ``amount_usd`` = sale_amount / exchange_rate."""
-    lookup = broadcast_if_small(
-        rates.select(*RATE_COLUMNS).withColumn("_r_code", F.col("currency_code")), RATE_BROADCAST_ROWS
-    )
+    lookup = rates.select(*RATE_COLUMNS).withColumn("_r_code", F.col("currency_code"))
     joined = df.join(lookup, F.col("sale_currency") == F.col("_r_code"), "inner")
     joined = joined.withColumn("amount_usd", amount_usd(F.col("sale_amount"), F.col("exchange_rate")))
     drop = ["_r_code"] + ([] if keep_rate_columns else RATE_COLUMNS)

@@ -43,7 +43,7 @@ from holdfast.operators.refine import (
     pair_with_hold,
 )
 from holdfast.schemas import HOLD_COLUMNS, LANDING_COLUMNS
-from holdfast.session import checkpoint_root
+from holdfast.session import checkpoint_root, materialize
 
 STEP = "_step"
 EXTRA = ["batch_date", "store_id", "line_no"]
@@ -150,8 +150,8 @@ def replay(
         tagged.where(F.col("_touched").isNotNull())
         .drop("_touched")
         .withColumn(STEP, F.dense_rank().over(Window.partitionBy("sale_id").orderBy("batch_date")))
-        .checkpoint()
     )
+    stateful = materialize(stateful, "replay-stateful")
     steps = stateful.agg(F.max(STEP)).first()[0] or 0
 
     held = _as_state(
@@ -161,7 +161,9 @@ def replay(
     history_parts = []
     release_parts = []
     for step in range(1, steps + 1):
-        out = _fold_step(stateful.where(F.col(STEP) == step).drop(STEP), held, policy).checkpoint()
+        out = materialize(
+            _fold_step(stateful.where(F.col(STEP) == step).drop(STEP), held, policy), f"replay-step{step}"
+        )
         valid_parts.append(out.where(F.col("kind") == "valid").select(*LANDING_COLUMNS, *EXTRA))
         history_parts.append(out.where(F.col("kind").isin("ended", "final")))
         release_parts.append(
@@ -215,6 +217,10 @@ def _as_state(df: DataFrame, kind: str, born) -> DataFrame:
 def _fold_step(day_rows: DataFrame, held: DataFrame, policy: str) -> DataFrame:
     """Refine each sale's next batch day against its current hold.
 
+    Both inputs are hash-partitioned by sale id into the same number of
+    partitions once, so every join and aggregate below runs inside those
+    partitions without another exchange.
+
     Output rows (state layout), by ``kind``:
       valid  complete pairs of the day
       held   the sale's hold after the day: new incomplete pairs (born that day)
@@ -222,13 +228,20 @@ def _fold_step(day_rows: DataFrame, held: DataFrame, policy: str) -> DataFrame:
       ended  hold rows that left the hold that day (``died`` set)
       final  hold rows of sales that do not appear again: held to the end
     """
-    active = day_rows.select("sale_id", F.col("batch_date").alias("_day")).distinct()
-    held_now = held.drop("died").join(active, "sale_id", "left")
+    parts = int(day_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    day_rows = day_rows.repartition(parts, "sale_id")
+    held = held.drop("died").repartition(parts, "sale_id")
+
+    active = day_rows.groupBy("sale_id").agg(F.max("batch_date").alias("_day"))
+    held_now = held.join(active, "sale_id", "left")
     waiting = held_now.where(F.col("_day").isNotNull())
 
     pairs = pair_with_hold(day_rows, waiting.select(*HOLD_COLUMNS))
-    valid = pairs.where(is_complete())
-    released = valid.where(F.col(FROM_HOLD)).select("sale_id").distinct().withColumn("_rel", F.lit(True))
+    released = (
+        pairs.where(is_complete() & F.col(FROM_HOLD))
+        .groupBy("sale_id")
+        .agg(F.lit(True).alias("_rel"))
+    )
 
     def pair_state(df: DataFrame, kind: str) -> DataFrame:
         reason = hold_reason() if kind == "held" else F.lit(None).cast("string")
@@ -246,10 +259,7 @@ def _fold_step(day_rows: DataFrame, held: DataFrame, policy: str) -> DataFrame:
     flagged = waiting.join(released, "sale_id", "left").withColumn(
         "released", F.coalesce(F.col("_rel"), F.lit(False))
     )
-    if policy == KEEP_ALL:
-        leaves = F.col("released")
-    else:
-        leaves = F.lit(True)
+    leaves = F.col("released") if policy == KEEP_ALL else F.lit(True)
     carried = flagged.select(
         *HOLD_COLUMNS,
         *EXTRA,
@@ -266,12 +276,9 @@ def _fold_step(day_rows: DataFrame, held: DataFrame, policy: str) -> DataFrame:
         F.lit("final").alias("kind"),
         "released",
     )
-    return (
-        pair_state(valid, "valid")
-        .unionByName(pair_state(pairs.where(~is_complete()), "held"))
-        .unionByName(carried)
-        .unionByName(idle)
-    )
+    complete_pairs = pair_state(pairs.where(is_complete()), "valid")
+    open_pairs = pair_state(pairs.where(~is_complete()), "held")
+    return complete_pairs.unionByName(open_pairs).unionByName(carried).unionByName(idle)
 
 
 def _expire_on_next_release(
