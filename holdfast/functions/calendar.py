@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
-_EPOCH = F.lit("1970-01-01").cast("date")
+_EPOCH = "1970-01-01"
 
 
 def _col(c: Column | str) -> Column:
@@ -23,7 +23,7 @@ def utc_days(ts: Column | str) -> Column:
 
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of the instant in UTC."""
-    return F.date_add(_EPOCH, utc_days(ts))
+    return F.date_add(F.lit(_EPOCH).cast("date"), utc_days(ts))
 
 
 def utc_hour(ts: Column | str) -> Column:

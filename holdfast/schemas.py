@@ -64,9 +64,24 @@ VENDOR_ADDRESS_COLUMNS = [
 LANDING_EXTRA_COLUMNS = ["batch_date", "store_id", "line_no"]
 
 
+_TYPES = {
+    "STRING": T.StringType(),
+    "INT": T.IntegerType(),
+    "BIGINT": T.LongType(),
+    "DOUBLE": T.DoubleType(),
+    "FLOAT": T.FloatType(),
+    "DATE": T.DateType(),
+    "TIMESTAMP": T.TimestampType(),
+}
+
+
 def struct(ddl: str) -> T.StructType:
-    """Parse a Spark DDL column list into a StructType."""
-    return T._parse_datatype_string(ddl)
+    """StructType of a flat ``name TYPE, ...`` column list (all fields nullable)."""
+    fields = []
+    for part in ddl.split(","):
+        name, type_name = part.split()
+        fields.append(T.StructField(name, _TYPES[type_name.upper()], True))
+    return T.StructType(fields)
 
 
 LANDING_SCHEMA = struct(LANDING_DDL)
