@@ -184,6 +184,28 @@ def rerun_from(
     return run_range(store, landing, previous, dims, start, last, policy)
 
 
+def resume_range(
+    store: ZoneStore,
+    landing: DataFrame,
+    opening_hold: DataFrame | None,
+    dims: Dimensions,
+    first: dt.date,
+    last: dt.date,
+    policy: str = KEEP_ALL,
+) -> ZoneStore:
+    """Continue a stopped run: redo everything after the last day whose snapshot is complete.
+
+    A day whose zones were partly written but whose snapshot is missing is
+    recomputed in full and its folders replaced, so no day is missing or doubled.
+    """
+    begin = first_unfinished_day(store, first, last)
+    if begin is None:
+        return store
+    if begin == first:
+        return run_range(store, landing, opening_hold, dims, first, last, policy)
+    return rerun_from(store, landing, dims, begin, last, policy)
+
+
 def _in_range(first: dt.date, last: dt.date):
     return F.col("batch_date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
 
