@@ -228,9 +228,8 @@ def _fold_step(day_rows: DataFrame, held: DataFrame, policy: str) -> DataFrame:
       ended  hold rows that left the hold that day (``died`` set)
       final  hold rows of sales that do not appear again: held to the end
     """
-    parts = int(day_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    day_rows = day_rows.repartition(parts, "sale_id")
-    held = held.drop("died").repartition(parts, "sale_id")
+    day_rows = day_rows.repartition("sale_id")
+    held = held.drop("died").repartition("sale_id")
 
     active = day_rows.groupBy("sale_id").agg(F.max("batch_date").alias("_day"))
     held_now = held.join(active, "sale_id", "left")
