@@ -57,24 +57,27 @@ class ZoneStore:
     def write_days(self, zone: str, df: DataFrame, days: list[dt.date]) -> None:
         """Replace the folders of ``days`` with the rows of ``df`` (which has ``batch_date``).
 
-        Days with rows are replaced by one dynamic partition overwrite; days of
-        the list without rows get an empty folder, so no stale rows survive a
-        rerun.  Each day's folder then gets its ``_SUCCESS`` marker.
+        One dynamic partition overwrite replaces the days that have rows.  The
+        days of the list that received no new file (compared with a marker
+        written just before, on the same file system's clock) get an empty
+        folder, so no stale rows survive a rerun.  Each day's folder then gets
+        its ``_SUCCESS`` marker.
         """
-        df = df.checkpoint()
-        present = {r[0] for r in df.select("batch_date").distinct().collect()}
+        zone_path = self.zone_path(zone)
+        started = _mtime(self.spark, touch(self.spark, f"{zone_path}/_write_started"))
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_date")
-            .parquet(self.zone_path(zone))
+            .parquet(zone_path)
         )
         empty = df.drop("batch_date").where(F.lit(False))
         for day in days:
-            if day not in present:
-                empty.write.mode("overwrite").parquet(self.day_path(zone, day))
+            path = self.day_path(zone, day)
+            if _has_file_since(self.spark, path, started):
+                touch(self.spark, f"{path}/_SUCCESS")
             else:
-                touch(self.spark, f"{self.day_path(zone, day)}/_SUCCESS")
+                empty.write.mode("overwrite").parquet(path)
 
     def has_day(self, zone: str, day: dt.date) -> bool:
         return _exists(self.spark, f"{self.day_path(zone, day)}/_SUCCESS")
@@ -108,10 +111,27 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def touch(spark: SparkSession, path: str) -> str:
+    """Create (or replace) an empty marker file; returns its path."""
     fs, p = _fs(spark, path)
     fs.create(p, True).close()
+    return path
+
+
+def _mtime(spark: SparkSession, path: str) -> int:
+    fs, p = _fs(spark, path)
+    return int(fs.getFileStatus(p).getModificationTime())
+
+
+def _has_file_since(spark: SparkSession, path: str, since: int) -> bool:
+    """Whether ``path`` holds a data file modified at or after ``since``."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return False
+    return any(
+        s.isFile() and s.getPath().getName().startswith("part-") and s.getModificationTime() >= since
+        for s in fs.listStatus(p)
+    )
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
