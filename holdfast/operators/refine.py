@@ -45,23 +45,27 @@ def hold_reason() -> Column:
 def pair_with_hold(landing: DataFrame, hold: DataFrame) -> DataFrame:
     """Left-join landing rows to held rows of the same sale and backfill the two fields.
 
-    Output: the landing columns (backfilled) plus ``_from_hold``.  Null sale ids
-    never match, so such rows stand alone.
+    Output: the landing columns (backfilled) plus ``_from_hold``.  Rows with a
+    null sale id never match; they skip the join entirely, so they cannot pile
+    up in the one shuffle partition that null keys hash to.
     """
-    held = hold.select(
+    held = hold.where(F.col("sale_id").isNotNull()).select(
         F.col("sale_id").alias("_held_sale_id"),
         F.col("quantity_sold").alias("_held_qty"),
         F.col("vendor_id").alias("_held_vendor"),
     )
-    joined = landing.join(held, F.col("sale_id") == F.col("_held_sale_id"), "left")
+    keyed = landing.where(F.col("sale_id").isNotNull())
+    joined = keyed.join(held, F.col("sale_id") == F.col("_held_sale_id"), "left")
     backfilled = {
         "quantity_sold": F.coalesce(F.col("quantity_sold"), F.col("_held_qty")),
         "vendor_id": F.coalesce(F.col("vendor_id"), F.col("_held_vendor")),
     }
-    return joined.select(
+    paired = joined.select(
         *[backfilled[c].alias(c) if c in backfilled else F.col(c) for c in landing.columns],
         F.col("_held_sale_id").isNotNull().alias(FROM_HOLD),
     )
+    alone = landing.where(F.col("sale_id").isNull()).withColumn(FROM_HOLD, F.lit(False))
+    return paired.unionByName(alone)
 
 
 def released_sales(valid_pairs: DataFrame) -> DataFrame:
@@ -82,11 +86,13 @@ def carry_forward(
     sale id survives only on a day that released nothing.
     ``latest``: rows of sales absent from today's landing; null ids always stay.
     """
+    keyed = previous_hold.where(F.col("sale_id").isNotNull())
+    no_id = previous_hold.where(F.col("sale_id").isNull())
     if check_policy(policy) == KEEP_ALL:
-        kept = previous_hold.join(released, "sale_id", "left_anti")
-        return kept.where(F.col("sale_id").isNotNull() | ~released.exists())
+        kept = keyed.join(released, "sale_id", "left_anti")
+        return kept.unionByName(no_id.where(~released.exists()))
     seen = landing.where(F.col("sale_id").isNotNull()).select("sale_id").distinct()
-    return previous_hold.join(seen, "sale_id", "left_anti")
+    return keyed.join(seen, "sale_id", "left_anti").unionByName(no_id)
 
 
 @dataclass(frozen=True)

@@ -170,11 +170,9 @@ def stale_holds(spark: SparkSession, folder: str, min_days: int = STALE_AFTER_DA
     rows = result.history.where(
         F.col("sale_id").isNotNull() & (F.col("born") <= last) & F.col("died").isNull()
     )
-    order = [F.col("born").desc()] + [F.col(c).asc_nulls_last() for c in HOLD_COLUMNS[1:]]
-    latest = (
-        rows.withColumn("_rn", F.row_number().over(Window.partitionBy("sale_id").orderBy(*order)))
-        .where(F.col("_rn") == 1)
-        .select("sale_id", "product_id", "quantity_sold", "vendor_id", "sale_date", "sale_currency")
+    kept = ["product_id", "quantity_sold", "vendor_id", "sale_date", "sale_currency"]
+    latest = rows.groupBy("sale_id").agg(F.max(F.struct("born", *kept)).alias("_row")).select(
+        "sale_id", *[F.col(f"_row.{c}").alias(c) for c in kept]
     )
     return aged.join(latest, "sale_id").select(
         "sale_id", "first_held", "days_held", "reason",

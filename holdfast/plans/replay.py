@@ -141,17 +141,26 @@ def replay(
         .distinct()
         .withColumn("_touched", F.lit(True))
     )
-    tagged = landing.join(touched, "sale_id", "left").select(*LANDING_COLUMNS, *EXTRA, "_touched")
-    direct_valid = tagged.where(F.col("_touched").isNull() & is_complete()).drop("_touched")
-    null_id_new = tagged.where(F.col("sale_id").isNull() & ~is_complete()).drop("_touched")
-
-    # 2. Number each stateful sale's batch days and fold over them.
-    stateful = (
-        tagged.where(F.col("_touched").isNotNull())
-        .drop("_touched")
-        .withColumn(STEP, F.dense_rank().over(Window.partitionBy("sale_id").orderBy("batch_date")))
+    keyed = landing.where(F.col("sale_id").isNotNull())
+    tagged = keyed.join(touched, "sale_id", "left").select(*LANDING_COLUMNS, *EXTRA, "_touched")
+    direct_valid = tagged.where(F.col("_touched").isNull()).drop("_touched")
+    no_id = landing.where(F.col("sale_id").isNull())
+    direct_valid = direct_valid.unionByName(no_id.where(is_complete()))
+    null_id_new = no_id.where(~is_complete())
+
+    # 2. Number each stateful sale's batch days and fold over them.  The
+    # numbering runs over distinct (sale, day) pairs, at most one per day for
+    # each sale, and is joined back on both keys, so a sale with very many rows
+    # is spread over its days.
+    stateful_rows = tagged.where(F.col("_touched").isNotNull()).drop("_touched")
+    sale_days = stateful_rows.select("sale_id", "batch_date").distinct()
+    numbered = sale_days.withColumn(
+        STEP, F.dense_rank().over(Window.partitionBy("sale_id").orderBy("batch_date"))
+    )
+    stateful = materialize(
+        stateful_rows.join(numbered, ["sale_id", "batch_date"]).select(*LANDING_COLUMNS, *EXTRA, STEP),
+        "replay-stateful",
     )
-    stateful = materialize(stateful, "replay-stateful")
     steps = stateful.agg(F.max(STEP)).first()[0] or 0
 
     held = _as_state(

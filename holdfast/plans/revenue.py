@@ -250,18 +250,17 @@ AUDIT_SEED = 20240215
 def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keep each row independently with probability ``fraction``, reproducibly for ``seed``.
 
-    The draw hashes the row's content, plus its position among identical
-    copies, with the seed, so it does not depend on partitioning or task order.
+    Identical rows are first counted with an aggregate (partial counts before
+    the shuffle, so a large group of copies costs no memory).  Copy ``i`` of a
+    row is then kept when a hash of the seed, the row and ``i`` falls under
+    the fraction, so the draw depends neither on partitioning nor on task order.
     """
     cols = df.columns
-    copy_no = F.row_number().over(Window.partitionBy(*cols).orderBy(F.lit(1)))
     scale = 1_000_000
+    copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = copies.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
     draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in cols], F.col("_copy")), F.lit(scale))
-    return (
-        df.withColumn("_copy", copy_no)
-        .where(draw < F.lit(int(round(fraction * scale))))
-        .drop("_copy")
-    )
+    return numbered.where(draw < F.lit(int(round(fraction * scale)))).drop("_copy")
 
 
 def sample_report_for_audit(
