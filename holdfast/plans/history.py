@@ -273,3 +273,22 @@ def report_with_vendor_details(spark: SparkSession, folder: str) -> DataFrame:
     """Report rows with the address of the vendor listing each row was enriched from."""
     result, dims, _ = full_replay(spark, folder)
     return report_rows(result.valid, dims, "batch_date", with_address=True)
+
+
+def replay_days_current_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """Report rows of every day enriched from one current listing per product, vendor and currency.
+
+    Same replay as ``replay_days``; the lookups are first reduced to their most
+    recently updated row per key, so a re-issued price, a re-registered vendor
+    or a currency listed twice no longer repeats a sale in the report.
+    """
+    from holdfast.plans.dimension_audits import current_products, current_rates, current_vendors
+    from holdfast.sources.tables import Dimensions
+
+    result, dims, _ = full_replay(spark, folder)
+    current = Dimensions(
+        products=current_products(dims.products),
+        vendors=current_vendors(dims.vendors),
+        rates=current_rates(dims.rates),
+    )
+    return report_rows(result.valid, current, "batch_date")
