@@ -86,3 +86,8 @@ def struct(ddl: str) -> T.StructType:
 
 LANDING_SCHEMA = struct(LANDING_DDL)
 HOLD_SCHEMA = struct(HOLD_DDL)
+REPORT_SCHEMA = struct(
+    "sale_id STRING, product_id STRING, product_name STRING, quantity_sold INT, vendor_id STRING, "
+    "sale_date TIMESTAMP, sale_amount DOUBLE, sale_currency STRING, vendor_name STRING, "
+    "amount_usd DOUBLE, batch_date DATE"
+)

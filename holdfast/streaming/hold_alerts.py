@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from holdfast.plans.history import held_since
 from holdfast.sources.zones import path_exists
-from holdfast.streaming.common import day_list, read_days, write_days
+from holdfast.streaming.common import day_list
 from holdfast.streaming.refine_stream import HOLD_DIR, StreamedRefinement, run_streamed_refinement
 
 ALERT_DIR = "alerts"
@@ -35,7 +35,7 @@ def hold_alerts(snapshots: DataFrame, days: int = CONSECUTIVE_DAYS) -> DataFrame
 class AlertingRefinement(StreamedRefinement):
     def after_days(self, start: dt.date, end: dt.date) -> None:
         lookback = start - dt.timedelta(days=CONSECUTIVE_DAYS)
-        snaps = read_days(self.spark, self.path(HOLD_DIR)).where(
+        snaps = self.zones.read_zone(HOLD_DIR).where(
             F.col("batch_date").between(F.lit(lookback).cast("date"), F.lit(end).cast("date"))
         )
         opening_day = self.first_day() - dt.timedelta(days=1)
@@ -44,7 +44,9 @@ class AlertingRefinement(StreamedRefinement):
                 self.opening_hold.withColumn("batch_date", F.lit(opening_day).cast("date"))
             )
         alerts = hold_alerts(snaps).where(F.col("alert_date") >= F.lit(start).cast("date"))
-        write_days(alerts.withColumnRenamed("alert_date", "batch_date"), self.path(ALERT_DIR), day_list(start, end))
+        self.zones.write_days(
+            ALERT_DIR, alerts.withColumnRenamed("alert_date", "batch_date"), day_list(start, end)
+        )
 
     def first_day(self) -> dt.date:
         return self.processed_days()[0]
@@ -52,7 +54,7 @@ class AlertingRefinement(StreamedRefinement):
     def alerts(self) -> DataFrame:
         if not path_exists(self.spark, self.path(ALERT_DIR)):
             return self.spark.createDataFrame([], "sale_id STRING, alert_date DATE, held_rows BIGINT")
-        return read_days(self.spark, self.path(ALERT_DIR)).select(
+        return self.zones.read_zone(ALERT_DIR).select(
             "sale_id", F.col("batch_date").alias("alert_date"), "held_rows"
         )
 
