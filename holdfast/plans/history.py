@@ -61,7 +61,7 @@ def refine_counts(result: Replay) -> DataFrame:
     landing = per_day(result.landing, "landing_rows")
     valid = per_day(result.valid, "valid_rows")
     new_hold = per_day(result.new_hold(), "new_hold_rows")
-    hold = per_day(result.snapshots(), "hold_rows")
+    hold = result.snapshot_sizes()
     released = result.releases.groupBy("batch_date").agg(F.count(F.lit(1)).alias("released_sales"))
     out = result.days()
     for part in (landing, valid, new_hold, hold, released):

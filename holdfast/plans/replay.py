@@ -96,6 +96,27 @@ class Replay:
             *HOLD_COLUMNS, F.explode(F.sequence(start, end, F.expr("INTERVAL 1 DAY"))).alias("batch_date")
         )
 
+    def snapshot_sizes(self) -> DataFrame:
+        """Rows in each day's snapshot (``batch_date``, ``hold_rows``), without expanding the snapshots.
+
+        Each hold row adds one on the day it enters (or on the first day, for
+        rows held before it) and removes one on the day it leaves; a running
+        sum over the days gives the sizes.  Only per-day counts are shuffled.
+        """
+        first = _day_lit(self.first_day)
+        entered = self.history.groupBy(F.greatest(F.col("born"), first).alias("batch_date")).agg(
+            F.count(F.lit(1)).alias("_in")
+        )
+        left = (
+            self.history.where(F.col("died").isNotNull())
+            .groupBy(F.greatest(F.col("died"), first).alias("batch_date"))
+            .agg(F.count(F.lit(1)).alias("_out"))
+        )
+        days = self.days().join(entered, "batch_date", "left").join(left, "batch_date", "left")
+        change = F.coalesce(F.col("_in"), F.lit(0)) - F.coalesce(F.col("_out"), F.lit(0))
+        running = Window.orderBy("batch_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return days.select("batch_date", F.sum(change).over(running).cast("long").alias("hold_rows"))
+
     def snapshot(self, day: dt.date) -> DataFrame:
         """The hold snapshot at the end of ``day`` (the opening hold for the day before the first)."""
         d = _day_lit(day)
