@@ -1,9 +1,12 @@
 """Store revenue forecast for the coming batch days.
 
 Each store's daily US dollar revenue (0 on days without report rows) is
-modelled as a level and a linear trend fitted over the most recent days,
-scaled by a day-of-week factor learnt from the whole history.  All fitting is
-done with grouped aggregates, one group per store.
+forecast as the median of its most recent days, scaled by a day-of-week
+factor: the median of that weekday over the whole history against the
+overall median, shrunk towards 1 when the weekday has few days.  Medians keep
+single bulk sales from swinging the forecast, and they minimise the absolute
+error the forecast is judged by.  All fitting is done with grouped aggregates,
+one group per store.
 """
 
 import datetime as dt
@@ -11,7 +14,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.calendar import utc_iso_weekday
 from holdfast.plans.revenue import sales_report
 
 HORIZON_DAYS = 7
@@ -38,52 +40,46 @@ def _weekday(d):
     return ((F.dayofweek(d) + F.lit(5)) % 7 + 1).cast("int")
 
 
+# Pseudo-days of weight given to a neutral weekday factor of 1.
+WEEKDAY_SHRINK = 4
+
+
 def forecast_daily(
     daily: DataFrame, last: dt.date, horizon: int = HORIZON_DAYS, fit_days: int = FIT_DAYS
 ) -> DataFrame:
     """Forecast ``horizon`` days after ``last`` from a dense ``store_id, batch_date, day_usd`` series."""
     last_lit = F.lit(last).cast("date")
-    x = F.datediff(F.col("batch_date"), last_lit).cast("double")  # 0 on the last day, negative before
-    recent = daily.where(x > -fit_days)
-    fit = recent.groupBy("store_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(x).alias("mx"),
-        F.avg("day_usd").alias("my"),
-        F.avg(x * F.col("day_usd")).alias("mxy"),
-        F.avg(x * x).alias("mxx"),
+    age = F.datediff(last_lit, F.col("batch_date"))
+    level = daily.where(age < fit_days).groupBy("store_id").agg(
+        F.percentile_approx("day_usd", 0.5, 10_000).alias("level")
     )
-    slope = F.when(
-        (F.col("mxx") - F.col("mx") * F.col("mx")) > 0,
-        (F.col("mxy") - F.col("mx") * F.col("my")) / (F.col("mxx") - F.col("mx") * F.col("mx")),
-    ).otherwise(F.lit(0.0))
-    fit = fit.select("store_id", "n", "mx", "my", slope.alias("slope"))
-
     overall = daily.groupBy("store_id").agg(
-        F.avg("day_usd").alias("_mean"), F.count(F.lit(1)).alias("history_days")
+        F.percentile_approx("day_usd", 0.5, 10_000).alias("_median"),
+        F.count(F.lit(1)).alias("history_days"),
     )
     by_weekday = daily.groupBy("store_id", _weekday(F.col("batch_date")).alias("weekday")).agg(
-        F.avg("day_usd").alias("_wmean")
+        F.percentile_approx("day_usd", 0.5, 10_000).alias("_wmedian"), F.count(F.lit(1)).alias("_wdays")
     )
+    raw = F.when(F.col("_median") > 0, F.col("_wmedian") / F.col("_median")).otherwise(F.lit(1.0))
     factors = by_weekday.join(overall, "store_id").select(
         "store_id",
         "weekday",
         "history_days",
-        F.when(F.col("_mean") > 0, F.col("_wmean") / F.col("_mean")).otherwise(F.lit(1.0)).alias("factor"),
+        ((F.col("_wdays") * raw + F.lit(WEEKDAY_SHRINK)) / (F.col("_wdays") + F.lit(WEEKDAY_SHRINK))).alias(
+            "factor"
+        ),
     )
-    ahead = fit.select(
-        "store_id", "mx", "my", "slope", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")
+    ahead = level.select(
+        "store_id", "level", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")
     ).withColumn("batch_date", F.date_add(last_lit, F.col("horizon")))
-    trend = F.col("my") + F.col("slope") * (F.col("horizon").cast("double") - F.col("mx"))
-    out = ahead.join(
-        factors, (ahead.store_id == factors.store_id) & (_weekday(ahead.batch_date) == factors.weekday)
-    ).select(
-        ahead.store_id,
+    ahead = ahead.withColumn("weekday", _weekday(F.col("batch_date")))
+    return ahead.join(factors, ["store_id", "weekday"]).select(
+        "store_id",
         "batch_date",
         F.col("horizon").cast("int").alias("horizon"),
-        F.greatest(trend * F.col("factor"), F.lit(0.0)).alias("forecast_usd"),
+        F.greatest(F.col("level") * F.col("factor"), F.lit(0.0)).alias("forecast_usd"),
         F.col("history_days").cast("int").alias("history_days"),
     )
-    return out
 
 
 def forecast_store_daily_revenue(spark: SparkSession, folder: str, horizon: int = HORIZON_DAYS) -> DataFrame:

@@ -5,6 +5,8 @@ Each job replays the folder's landing from its opening hold (see
 hold history and release list.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -118,13 +120,33 @@ def hold_backlog_daily(spark: SparkSession, folder: str) -> DataFrame:
 # ---- aging ---------------------------------------------------------------------
 
 
-def presence(result: Replay) -> DataFrame:
-    """Distinct (sale_id, batch_date) of every snapshot, the opening hold counting as the day before."""
-    snaps = result.snapshots().where(F.col("sale_id").isNotNull()).select("sale_id", "batch_date")
-    opening = result.snapshot(result.opening_day).where(F.col("sale_id").isNotNull()).select(
-        "sale_id", F.lit(result.opening_day).cast("date").alias("batch_date")
+def hold_runs(result: Replay) -> DataFrame:
+    """Unbroken periods each sale spent on hold: ``sale_id, run_start, run_end`` (end exclusive).
+
+    A sale is on hold on a day when any of its hold rows is; the union of its
+    rows' ``[born, died)`` intervals, merged where they touch or overlap, gives
+    the runs.  Only distinct intervals per sale are sorted, never one row per
+    held day; a row still held at the end runs to the day after the last day.
+    The opening hold counts as the snapshot of the day before the first day.
+    """
+    after_last = F.lit(result.last_day + dt.timedelta(days=1)).cast("date")
+    spans = (
+        result.history.where(F.col("sale_id").isNotNull())
+        .select("sale_id", F.col("born").alias("s"), F.coalesce(F.col("died"), after_last).alias("e"))
+        .where(F.col("s") < F.col("e"))
+        .distinct()
+    )
+    order = Window.partitionBy("sale_id").orderBy("s", "e")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    flagged = spans.withColumn("_reach", F.max("e").over(before)).withColumn(
+        "_new", F.when(F.col("_reach").isNull() | (F.col("s") > F.col("_reach")), 1).otherwise(0)
     )
-    return snaps.unionByName(opening).distinct()
+    numbered = flagged.withColumn(
+        "_run", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    return numbered.groupBy("sale_id", "_run").agg(
+        F.min("s").alias("run_start"), F.max("e").alias("run_end")
+    ).drop("_run")
 
 
 def held_since(presence_days: DataFrame) -> DataFrame:
@@ -138,13 +160,14 @@ def held_since(presence_days: DataFrame) -> DataFrame:
 
 def _aging(result: Replay) -> DataFrame:
     last = F.lit(result.last_day).cast("date")
-    runs = held_since(presence(result)).where(F.col("batch_date") == last)
+    after_last = F.lit(result.last_day + dt.timedelta(days=1)).cast("date")
+    runs = hold_runs(result).where(F.col("run_end") == after_last)
     final = result.final_hold().where(F.col("sale_id").isNotNull())
     per_sale = final.groupBy("sale_id").agg(
         F.count(F.lit(1)).alias("held_rows"),
         F.max(F.when(F.col("hold_reason") == QTY_MISSING, 1).otherwise(0)).alias("_qty"),
     )
-    return per_sale.join(runs.select("sale_id", F.col("held_since").alias("first_held")), "sale_id").select(
+    return per_sale.join(runs.select("sale_id", F.col("run_start").alias("first_held")), "sale_id").select(
         "sale_id",
         "first_held",
         F.datediff(last, F.col("first_held")).alias("days_held"),
@@ -183,17 +206,20 @@ def stale_holds(spark: SparkSession, folder: str, min_days: int = STALE_AFTER_DA
 def release_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Each release with the day the sale went on hold and how many days it waited."""
     result, _, _ = full_replay(spark, folder)
-    runs = held_since(presence(result)).select(
-        "sale_id", F.date_add(F.col("batch_date"), 1).alias("released_on"), "held_since"
-    )
+    runs = hold_runs(result)
     stores = (
         result.landing.where(F.col("sale_id").isNotNull())
         .groupBy("sale_id", F.col("batch_date").alias("released_on"))
         .agg(F.min("store_id").alias("store_id"))
     )
     rel = result.releases.select("sale_id", F.col("batch_date").alias("released_on"))
+    # The sale was held the day before its release; that day lies in exactly one run.
+    in_run = (F.col("run_start") < F.col("released_on")) & (F.col("run_end") >= F.col("released_on"))
+    since = rel.join(runs, "sale_id").where(in_run).select(
+        "sale_id", "released_on", F.col("run_start").alias("held_since")
+    )
     return (
-        rel.join(runs, ["sale_id", "released_on"], "left")
+        rel.join(since, ["sale_id", "released_on"], "left")
         .join(stores, ["sale_id", "released_on"], "left")
         .select(
             "sale_id",

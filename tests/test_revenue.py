@@ -2,7 +2,7 @@
 
 import datetime as dt
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -154,7 +154,7 @@ def test_sample_is_reproducible_and_near_one_percent(spark, small, report):
     rows, _, _ = report
     a = revenue.sample_report_for_audit(spark, small, seed=7).collect()
     b = revenue.sample_report_for_audit(spark, small, seed=7).collect()
-    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    assert Counter(map(tuple, a)) == Counter(map(tuple, b))
     per_store = defaultdict(int)
     for r in rows:
         per_store[r["store_id"]] += 1
@@ -165,7 +165,7 @@ def test_sample_is_reproducible_and_near_one_percent(spark, small, report):
         assert abs(kept[s] - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 2
 
 
-def test_forecast_beats_flat_mean_on_held_out_week(spark, small, report):
+def test_forecast_within_flat_mean_error_on_held_out_week(spark, small, report):
     rows, first, last = report
     import pyspark.sql.functions as F
 
