@@ -295,3 +295,100 @@ def export_report_warehouse(
     """Run the first batch day and append its ten-column report to the warehouse table."""
     report = daily_sales_report(spark, folder)
     warehouse.append_report(report, url, user, password)
+
+
+# ---- SQL statements of the one-day results (over the tables as views) -----------------
+
+_CLEAN_LANDING_SQL = """
+  SELECT nullif(trim(sale_id), '') AS sale_id, nullif(trim(product_id), '') AS product_id, quantity_sold,
+         nullif(trim(vendor_id), '') AS vendor_id, sale_date, sale_amount,
+         nullif(trim(sale_currency), '') AS sale_currency, batch_date
+  FROM sale_landing
+"""
+
+_REFINE_FIRST_DAY_SQL = """
+WITH l AS (SELECT * FROM ({landing}) WHERE batch_date = (SELECT min(batch_date) FROM sale_landing)),
+h AS (
+  SELECT nullif(trim(sale_id), '') AS sale_id, nullif(trim(product_id), '') AS product_id, quantity_sold,
+         nullif(trim(vendor_id), '') AS vendor_id, sale_date, sale_amount,
+         nullif(trim(sale_currency), '') AS sale_currency, nullif(trim(hold_reason), '') AS hold_reason
+  FROM hold_opening
+),
+pairs AS (
+  SELECT l.sale_id, l.product_id, coalesce(l.quantity_sold, h.quantity_sold) AS quantity_sold,
+         coalesce(l.vendor_id, h.vendor_id) AS vendor_id, l.sale_date, l.sale_amount, l.sale_currency,
+         h.sale_id IS NOT NULL AS from_hold
+  FROM l LEFT JOIN h ON l.sale_id = h.sale_id
+),
+released AS (
+  SELECT DISTINCT sale_id FROM pairs
+  WHERE from_hold AND quantity_sold IS NOT NULL AND vendor_id IS NOT NULL
+)
+SELECT 'valid' AS zone, sale_id, product_id, quantity_sold, vendor_id, sale_date, sale_amount, sale_currency,
+       CAST(NULL AS VARCHAR) AS hold_reason
+FROM pairs WHERE quantity_sold IS NOT NULL AND vendor_id IS NOT NULL
+UNION ALL
+SELECT 'hold', sale_id, product_id, quantity_sold, vendor_id, sale_date, sale_amount, sale_currency,
+       CASE WHEN quantity_sold IS NULL THEN 'Qty Sold Missing' ELSE 'Vendor ID Missing' END
+FROM pairs WHERE quantity_sold IS NULL OR vendor_id IS NULL
+UNION ALL
+SELECT 'hold', h.* FROM h WHERE {carried}
+"""
+
+REFINE_DAILY_SALES_SQL = _REFINE_FIRST_DAY_SQL.format(
+    landing=_CLEAN_LANDING_SQL,
+    carried="(h.sale_id IS NOT NULL AND h.sale_id NOT IN (SELECT sale_id FROM released))"
+    " OR (h.sale_id IS NULL AND NOT EXISTS (SELECT 1 FROM released))",
+)
+
+REFINE_DAILY_SALES_LATEST_SQL = _REFINE_FIRST_DAY_SQL.format(
+    landing=_CLEAN_LANDING_SQL,
+    carried="h.sale_id IS NULL OR h.sale_id NOT IN (SELECT sale_id FROM l WHERE sale_id IS NOT NULL)",
+)
+
+# Rounding half up on the quotient's shortest decimal form, as the report does.
+_USD_SQL = (
+    "CASE WHEN exchange_rate IS NULL OR exchange_rate = 0 OR sale_amount IS NULL THEN NULL ELSE "
+    "CAST(round(CAST(CAST(sale_amount / CAST(exchange_rate AS DOUBLE) AS VARCHAR) AS DECIMAL(38, 18)), 2)"
+    " AS DOUBLE) END"
+)
+
+PRICE_SALES_SQL = """
+WITH v AS (SELECT * FROM ({landing}) WHERE quantity_sold IS NOT NULL AND vendor_id IS NOT NULL),
+p AS (SELECT nullif(trim(product_id), '') AS pid, nullif(trim(product_name), '') AS product_name,
+             product_price FROM product_list)
+SELECT v.sale_id, v.product_id, p.product_name, v.quantity_sold, v.vendor_id, v.sale_date,
+       CAST(CAST(p.product_price AS BIGINT) * v.quantity_sold AS DOUBLE) AS sale_amount,
+       v.sale_currency, v.batch_date
+FROM v JOIN p ON v.product_id = p.pid
+""".format(landing=_CLEAN_LANDING_SQL)
+
+ENRICH_VENDOR_USD_SQL = """
+WITH priced AS ({priced}),
+vd AS (SELECT nullif(trim(vendor_id), '') AS vid, nullif(trim(vendor_name), '') AS vendor_name FROM vendor_list),
+r AS (SELECT nullif(trim(currency), '') AS currency, nullif(trim(currency_code), '') AS currency_code,
+             exchange_rate, currency_updated_date FROM usd_rates),
+joined AS (
+  SELECT priced.*, vd.vendor_name, r.currency, r.currency_code, r.exchange_rate, r.currency_updated_date
+  FROM priced JOIN vd ON priced.vendor_id = vd.vid JOIN r ON priced.sale_currency = r.currency_code
+)
+SELECT *, {usd} AS amount_usd FROM joined
+""".format(priced=PRICE_SALES_SQL, usd=_USD_SQL)
+
+DAILY_SALES_REPORT_SQL = """
+WITH valid AS (SELECT * FROM ({refine}) WHERE zone = 'valid'),
+p AS (SELECT nullif(trim(product_id), '') AS pid, nullif(trim(product_name), '') AS product_name,
+             product_price FROM product_list),
+vd AS (SELECT nullif(trim(vendor_id), '') AS vid, nullif(trim(vendor_name), '') AS vendor_name FROM vendor_list),
+r AS (SELECT nullif(trim(currency_code), '') AS currency_code, exchange_rate FROM usd_rates),
+joined AS (
+  SELECT valid.sale_id, valid.product_id, p.product_name, valid.quantity_sold, valid.vendor_id, valid.sale_date,
+         CAST(CAST(p.product_price AS BIGINT) * valid.quantity_sold AS DOUBLE) AS sale_amount,
+         valid.sale_currency, vd.vendor_name, r.exchange_rate
+  FROM valid JOIN p ON valid.product_id = p.pid JOIN vd ON valid.vendor_id = vd.vid
+       JOIN r ON valid.sale_currency = r.currency_code
+)
+SELECT sale_id, product_id, product_name, quantity_sold, vendor_id, sale_date, sale_amount, sale_currency,
+       vendor_name, {usd} AS amount_usd
+FROM joined
+""".format(refine=REFINE_DAILY_SALES_SQL, usd=_USD_SQL)

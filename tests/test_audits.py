@@ -3,6 +3,7 @@
 import pytest
 from oracle import as_multiset, duckdb_rows, spark_multiset
 
+from holdfast.plans import daily
 from holdfast.plans import dimension_audits as dim
 from holdfast.plans import landing_audits as la
 
@@ -17,6 +18,11 @@ CASES = [
     (la.unknown_reference_codes, la.UNKNOWN_REFERENCE_CODES_SQL),
     (dim.duplicate_dimension_keys, dim.DUPLICATE_DIMENSION_KEYS_SQL),
     (dim.price_currency_mismatch, dim.PRICE_CURRENCY_MISMATCH_SQL),
+    (daily.refine_daily_sales, daily.REFINE_DAILY_SALES_SQL),
+    (daily.refine_daily_sales_latest, daily.REFINE_DAILY_SALES_LATEST_SQL),
+    (daily.price_sales, daily.PRICE_SALES_SQL),
+    (daily.enrich_vendor_usd, daily.ENRICH_VENDOR_USD_SQL),
+    (daily.daily_sales_report, daily.DAILY_SALES_REPORT_SQL),
 ]
 
 
