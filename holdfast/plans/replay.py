@@ -247,9 +247,9 @@ def _as_state(df: DataFrame, kind: str, born) -> DataFrame:
 def _fold_step(day_rows: DataFrame, held: DataFrame, policy: str) -> DataFrame:
     """Refine each sale's next batch day against its current hold.
 
-    Both inputs are hash-partitioned by sale id into the same number of
-    partitions once, so every join and aggregate below runs inside those
-    partitions without another exchange.
+    Both inputs are hash-partitioned by sale id once; the joins and the
+    aggregate below reuse that partitioning.  Pairs and held rows each come out
+    of one pass, tagged by ``kind``.
 
     Output rows (state layout), by ``kind``:
       valid  complete pairs of the day
@@ -272,42 +272,36 @@ def _fold_step(day_rows: DataFrame, held: DataFrame, policy: str) -> DataFrame:
         .agg(F.lit(True).alias("_rel"))
     )
 
-    def pair_state(df: DataFrame, kind: str) -> DataFrame:
-        reason = hold_reason() if kind == "held" else F.lit(None).cast("string")
-        born = F.col("batch_date") if kind == "held" else F.lit(None).cast("date")
-        return df.select(
-            *LANDING_COLUMNS,
-            reason.alias("hold_reason"),
-            *EXTRA,
-            born.alias("born"),
-            F.lit(None).cast("date").alias("died"),
-            F.lit(kind).alias("kind"),
-            F.lit(None).cast("boolean").alias("released"),
-        )
+    complete = is_complete()
+    pair_rows = pairs.select(
+        *LANDING_COLUMNS,
+        F.when(~complete, hold_reason()).alias("hold_reason"),
+        *EXTRA,
+        F.when(~complete, F.col("batch_date")).cast("date").alias("born"),
+        F.lit(None).cast("date").alias("died"),
+        F.when(complete, F.lit("valid")).otherwise(F.lit("held")).alias("kind"),
+        F.lit(None).cast("boolean").alias("released"),
+    )
 
-    flagged = waiting.join(released, "sale_id", "left").withColumn(
-        "released", F.coalesce(F.col("_rel"), F.lit(False))
+    # Held rows: of sales absent today (final), released or left today (ended), or still held.
+    flagged = held_now.join(released, "sale_id", "left").withColumn(
+        "released", F.col("_day").isNotNull() & F.coalesce(F.col("_rel"), F.lit(False))
     )
     leaves = F.col("released") if policy == KEEP_ALL else F.lit(True)
-    carried = flagged.select(
-        *HOLD_COLUMNS,
-        *EXTRA,
-        "born",
-        F.when(leaves, F.col("_day")).cast("date").alias("died"),
-        F.when(leaves, F.lit("ended")).otherwise(F.lit("held")).alias("kind"),
-        "released",
+    kind = (
+        F.when(F.col("_day").isNull(), F.lit("final"))
+        .when(leaves, F.lit("ended"))
+        .otherwise(F.lit("held"))
     )
-    idle = held_now.where(F.col("_day").isNull()).select(
+    held_rows = flagged.select(
         *HOLD_COLUMNS,
         *EXTRA,
         "born",
-        F.lit(None).cast("date").alias("died"),
-        F.lit("final").alias("kind"),
+        F.when(F.col("_day").isNotNull() & leaves, F.col("_day")).cast("date").alias("died"),
+        kind.alias("kind"),
         "released",
     )
-    complete_pairs = pair_state(pairs.where(is_complete()), "valid")
-    open_pairs = pair_state(pairs.where(~is_complete()), "held")
-    return complete_pairs.unionByName(open_pairs).unionByName(carried).unionByName(idle)
+    return pair_rows.unionByName(held_rows)
 
 
 def _expire_on_next_release(
