@@ -32,7 +32,7 @@ def check_policy(policy: str) -> str:
     return policy
 
 
-def is_complete(df: DataFrame | None = None) -> Column:
+def is_complete() -> Column:
     """A sale row is complete when both quantity and vendor are present."""
     return F.col("quantity_sold").isNotNull() & F.col("vendor_id").isNotNull()
 

@@ -1,7 +1,5 @@
 """The enrichment chain shared by the one-day and multi-day jobs."""
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import enrich
@@ -10,7 +8,6 @@ from holdfast.plans.replay import Replay, replay
 from holdfast.schemas import (
     LANDING_COLUMNS,
     PRICED_COLUMNS,
-    RATE_COLUMNS,
     REPORT_COLUMNS,
     USD_COLUMNS,
     VENDOR_ADDRESS_COLUMNS,
@@ -60,17 +57,3 @@ def replay_report(
     """R: the report rows of every replayed day with ``batch_date`` (and extra columns)."""
     result, dims, _ = full_replay(spark, folder, policy)
     return report_rows(result.valid, dims, "batch_date", *extra, with_address=with_address)
-
-
-def first_batch_day(tables: SalesTables) -> dt.date:
-    return batch_day_range(tables.landing)[0]
-
-
-__all__ = [
-    "RATE_COLUMNS",
-    "full_replay",
-    "priced_zone",
-    "replay_report",
-    "report_rows",
-    "usd_extract",
-]
