@@ -318,3 +318,34 @@ def replay_days_current_lookups(spark: SparkSession, folder: str) -> DataFrame:
         rates=current_rates(dims.rates),
     )
     return report_rows(result.valid, current, "batch_date")
+
+
+def report_by_vendor_address_in_force(spark: SparkSession, folder: str) -> DataFrame:
+    """Report rows of every day with the vendor registration in force on the sale date.
+
+    Where ``report_with_vendor_details`` repeats a sale once per listing of its
+    vendor, each sale here takes the one registration whose period holds its
+    sale date: an equi-join on vendor id, then a range filter over that
+    vendor's few registrations.  The first registration also covers earlier
+    dates; a sale without a date takes the current registration.
+    """
+    from holdfast.operators import enrich
+    from holdfast.plans.dimension_audits import VENDOR_FIELDS, vendor_periods
+    from holdfast.schemas import VENDOR_ADDRESS_COLUMNS
+
+    result, dims, _ = full_replay(spark, folder)
+    priced = enrich.price(result.valid, dims.products)
+    periods = vendor_periods(dims.vendors).select(
+        F.col("vendor_id").alias("_v_id"), *VENDOR_FIELDS, "valid_from", "valid_to", "registration"
+    )
+    date = F.col("sale_date")
+    in_force = (
+        F.when(date.isNull(), F.col("valid_to").isNull())
+        .otherwise(
+            ((F.col("registration") == 1) | (F.col("valid_from") <= date))
+            & (F.col("valid_to").isNull() | (date < F.col("valid_to")))
+        )
+    )
+    joined = priced.join(periods, F.col("vendor_id") == F.col("_v_id")).where(in_force)
+    usd = enrich.add_usd(joined, dims.rates)
+    return usd.select(*REPORT_COLUMNS, "batch_date", *VENDOR_ADDRESS_COLUMNS)
