@@ -64,3 +64,27 @@ def add_usd(df: DataFrame, rates: DataFrame, keep_rate_columns: bool = True) ->
     joined = joined.withColumn("amount_usd", amount_usd(F.col("sale_amount"), F.col("exchange_rate")))
     drop = ["_r_code"] + ([] if keep_rate_columns else RATE_COLUMNS)
     return joined.drop(*drop)
+
+
+def drop_reasons(valid: DataFrame, products: DataFrame, vendors: DataFrame, rates: DataFrame) -> DataFrame:
+    """Valid rows the enrichment drops, with the first lookup that fails.
+
+    ``reason`` is ``unknown product`` (null or unlisted product id), else
+    ``unknown vendor``, else ``unknown currency``.  Each lookup is reduced to
+    its distinct keys first, so the check never multiplies rows.
+    """
+
+    def keys(df: DataFrame, col: str, flag: str) -> DataFrame:
+        return df.where(F.col(col).isNotNull()).select(F.col(col).alias(f"_{flag}")).distinct()
+
+    tagged = (
+        valid.join(keys(products, "product_id", "p"), F.col("product_id") == F.col("_p"), "left")
+        .join(keys(vendors, "vendor_id", "v"), F.col("vendor_id") == F.col("_v"), "left")
+        .join(keys(rates, "currency_code", "c"), F.col("sale_currency") == F.col("_c"), "left")
+    )
+    reason = (
+        F.when(F.col("_p").isNull(), F.lit("unknown product"))
+        .when(F.col("_v").isNull(), F.lit("unknown vendor"))
+        .when(F.col("_c").isNull(), F.lit("unknown currency"))
+    )
+    return tagged.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("_p", "_v", "_c")

@@ -6,6 +6,8 @@ snapshot, then writes, in this order:
 1. the valid zone (complete sales after hold release),
 2. the priced zone (product name, amount = price x quantity),
 3. the USD extract zone (vendor name, rate columns, amount in US dollars),
+   and beside it the rejects zone: valid rows the enrichment dropped, with
+   the lookup that failed,
 4. the hold snapshot, which the next day reads.
 
 The hold snapshot is written last, so a day whose snapshot is complete is a
@@ -27,7 +29,14 @@ from holdfast.operators import enrich
 from holdfast.operators.refine import KEEP_ALL, LATEST, DayRefinement, refine_day
 from holdfast.plans.pipeline import priced_zone
 from holdfast.plans.replay import replay
-from holdfast.schemas import HOLD_COLUMNS, HOLD_SCHEMA, PRICED_COLUMNS, REPORT_COLUMNS, USD_COLUMNS
+from holdfast.schemas import (
+    HOLD_COLUMNS,
+    HOLD_SCHEMA,
+    LANDING_COLUMNS,
+    PRICED_COLUMNS,
+    REPORT_COLUMNS,
+    USD_COLUMNS,
+)
 from holdfast.session import work_folder
 from holdfast.sources import legacy, warehouse, zones
 from holdfast.sources.tables import Dimensions, batch_day_range, read_sales_tables
@@ -74,6 +83,7 @@ def run_day(
     store.write_day(zones.PRICED, day, priced_zone(valid, dims))
     priced = store.read_day(zones.PRICED, day)
     store.write_day(zones.USD, day, usd_from_priced(priced, dims))
+    store.write_day(zones.REJECTS, day, _rejects(valid, dims))
     if stop_before_hold:
         return
     store.write_day(zones.HOLD, day, result.hold())
@@ -164,6 +174,8 @@ def run_range(
     store.write_days(zones.PRICED, priced, days)
     usd = usd_from_priced(store.read_zone(zones.PRICED).where(_in_range(first, last)), dims)
     store.write_days(zones.USD, usd, days)
+    valid_days = store.read_zone(zones.VALID).where(_in_range(first, last))
+    store.write_days(zones.REJECTS, _rejects(valid_days, dims), days)
     store.write_days(zones.HOLD, result.snapshots(), days)
     return store
 
@@ -206,6 +218,14 @@ def resume_range(
     return rerun_from(store, landing, dims, begin, last, policy)
 
 
+def _rejects(valid: DataFrame, dims: Dimensions) -> DataFrame:
+    """Valid rows the enrichment drops, beside the report, with the failed lookup."""
+    extras = [c for c in valid.columns if c not in LANDING_COLUMNS]
+    return enrich.drop_reasons(valid, dims.products, dims.vendors, dims.rates).select(
+        *LANDING_COLUMNS, *extras, "reason"
+    )
+
+
 def _in_range(first: dt.date, last: dt.date):
     return F.col("batch_date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
 

@@ -10,6 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from holdfast.operators.enrich import drop_reasons
 from holdfast.operators.refine import KEEP_ALL, LATEST
 from holdfast.operators.report import latest_per_sale, upsert_latest
 from holdfast.plans.pipeline import full_replay, replay_report, report_rows
@@ -234,25 +235,6 @@ def release_latency(spark: SparkSession, folder: str) -> DataFrame:
 # ---- enrichment audit and per-sale reports ---------------------------------------------
 
 
-def drop_reasons(valid: DataFrame, products: DataFrame, vendors: DataFrame, rates: DataFrame) -> DataFrame:
-    """Valid rows the enrichment would drop, with the first lookup that fails."""
-
-    def keys(df: DataFrame, col: str, flag: str) -> DataFrame:
-        return df.where(F.col(col).isNotNull()).select(F.col(col).alias(f"_{flag}")).distinct()
-
-    tagged = (
-        valid.join(keys(products, "product_id", "p"), F.col("product_id") == F.col("_p"), "left")
-        .join(keys(vendors, "vendor_id", "v"), F.col("vendor_id") == F.col("_v"), "left")
-        .join(keys(rates, "currency_code", "c"), F.col("sale_currency") == F.col("_c"), "left")
-    )
-    reason = (
-        F.when(F.col("_p").isNull(), F.lit("unknown product"))
-        .when(F.col("_v").isNull(), F.lit("unknown vendor"))
-        .when(F.col("_c").isNull(), F.lit("unknown currency"))
-    )
-    return tagged.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("_p", "_v", "_c")
-
-
 def enrichment_drops(spark: SparkSession, folder: str) -> DataFrame:
     """Valid rows of any day that yield no report row, with the failed lookup."""
     result, dims, _ = full_replay(spark, folder)

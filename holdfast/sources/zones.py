@@ -21,6 +21,7 @@ VALID = "valid"
 HOLD = "hold"
 PRICED = "priced"
 USD = "usd"
+REJECTS = "rejects"
 
 
 class ZoneStore:

@@ -6,10 +6,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.operators import enrich
 from holdfast.plans.daily import rerun_from, run_day, run_days, run_range, stored_report
 from holdfast.plans.pipeline import report_rows
 from holdfast.plans.replay import replay
-from holdfast.schemas import HOLD_COLUMNS, REPORT_COLUMNS, USD_COLUMNS
+from holdfast.schemas import HOLD_COLUMNS, LANDING_COLUMNS, REPORT_COLUMNS, USD_COLUMNS
 from holdfast.session import work_folder
 from holdfast.sources import legacy, zones
 from holdfast.sources.tables import batch_day_range, read_sales_tables
@@ -46,6 +47,14 @@ def test_strict_days_equal_replay_and_rerun_is_stable(spark, setup):
     run_days(store, landing, t.clean_opening_hold(), t.dimensions(), first, last, resume=False)
     assert _report(store) == want_report
     assert _holds(store) == want_hold
+    dims = t.dimensions()
+    expected = replay(landing, t.clean_opening_hold(), first, last)
+    cols = LANDING_COLUMNS + ["batch_date", "reason"]
+    want_rejects = Counter(
+        tuple(r[c] for c in cols)
+        for r in enrich.drop_reasons(expected.valid, dims.products, dims.vendors, dims.rates).collect()
+    )
+    assert Counter(tuple(r[c] for c in cols) for r in store.read_zone(zones.REJECTS).collect()) == want_rejects
     run_days(store, landing, t.clean_opening_hold(), t.dimensions(), first, last, resume=False)
     assert _report(store) == want_report
 
