@@ -46,6 +46,7 @@ from holdfast.schemas import HOLD_COLUMNS, LANDING_COLUMNS
 from holdfast.session import checkpoint_root, materialize
 
 STEP = "_step"
+STATEFUL = "_stateful"
 EXTRA = ["batch_date", "store_id", "line_no"]
 # Columns of the per-step state table: a hold or landing row plus bookkeeping.
 STATE_COLUMNS = HOLD_COLUMNS + EXTRA + ["born", "died", "kind", "released"]
@@ -164,24 +165,33 @@ def replay(
     )
     keyed = landing.where(F.col("sale_id").isNotNull())
     tagged = keyed.join(touched, "sale_id", "left").select(*LANDING_COLUMNS, *EXTRA, "_touched")
-    direct_valid = tagged.where(F.col("_touched").isNull()).drop("_touched")
     no_id = landing.where(F.col("sale_id").isNull())
-    direct_valid = direct_valid.unionByName(no_id.where(is_complete()))
     null_id_new = no_id.where(~is_complete())
 
-    # 2. Number each stateful sale's batch days and fold over them.  The
-    # numbering runs over distinct (sale, day) pairs, at most one per day for
-    # each sale, and is joined back on both keys, so a sale with very many rows
-    # is spread over its days.
+    # 2. Number each stateful sale's batch days.  The numbering runs over
+    # distinct (sale, day) pairs, at most one per day for each sale, and is
+    # joined back on both keys, so a sale with very many rows is spread over
+    # its days.  Stateless and numbered stateful rows are written by one job,
+    # in two folders, so the landing is joined to the stateful sales once.
     stateful_rows = tagged.where(F.col("_touched").isNotNull()).drop("_touched")
     sale_days = stateful_rows.select("sale_id", "batch_date").distinct()
     numbered = sale_days.withColumn(
         STEP, F.dense_rank().over(Window.partitionBy("sale_id").orderBy("batch_date"))
     )
-    stateful = materialize(
-        stateful_rows.join(numbered, ["sale_id", "batch_date"]).select(*LANDING_COLUMNS, *EXTRA, STEP),
-        "replay-stateful",
+    stateless = tagged.where(F.col("_touched").isNull()).drop("_touched").unionByName(
+        no_id.where(is_complete())
     )
+    split = materialize(
+        stateless.withColumn(STEP, F.lit(None).cast("int"))
+        .unionByName(
+            stateful_rows.join(numbered, ["sale_id", "batch_date"]).select(*LANDING_COLUMNS, *EXTRA, STEP)
+        )
+        .withColumn(STATEFUL, F.col(STEP).isNotNull()),
+        "replay-split",
+        partition_by=STATEFUL,
+    )
+    direct_valid = split.where(~F.col(STATEFUL)).drop(STATEFUL, STEP)
+    stateful = split.where(F.col(STATEFUL)).drop(STATEFUL)
     steps = stateful.agg(F.max(STEP)).first()[0] or 0
 
     held = _as_state(
