@@ -12,8 +12,8 @@ SLICE_BYTES = 1 << 20
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 BASE = 0x2545F4914F6CDD1D  # odd, so it has an inverse modulo 2**64
 
-#: ASCII white space: the space and the characters from tab to carriage return.
-WHITE_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+#: 0 for ASCII white space (the space and tab to carriage return), 1 for all other bytes.
+NOT_SPACE = (~np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])).astype(np.uint8)
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -50,6 +50,19 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS[size]
 
 
+class Spans:
+    """Hashes of any spans of a sequence of 64-bit values, from one running sum."""
+
+    def __init__(self, values: np.ndarray):
+        up, self.down = powers(len(values))
+        self.total = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * up[: len(values)], out=self.total[1:])
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        own = (self.total[ends] - self.total[starts]) * self.down[starts]
+        return mix(own + (ends - starts).astype(np.uint64))
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's UTF-8 bytes, and the offset of each text in them (one more than texts).
 
@@ -85,33 +98,31 @@ def _cuts(gap: np.ndarray, breaks: np.ndarray) -> list[int]:
 
 
 def hash_words(
-    data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = WHITE_SPACE, fold: np.ndarray = LOWER
+    data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray = NOT_SPACE, fold: np.ndarray = LOWER
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Split texts into maximal runs of non-gap bytes and hash each run.
+    """Split texts into maximal runs of bytes of one kind and hash each run.
 
-    ``gaps`` says which of the 256 byte values separate words; ``fold`` maps
-    bytes before hashing.  Returns the words' hashes, their start and end bytes,
+    ``kinds`` gives the kind of each of the 256 byte values; bytes of kind 0
+    separate words and are left out.  ``fold`` maps bytes before hashing.  Returns the words' hashes, their start and end bytes,
     and the index of each text's first word (one more than texts).
     """
-    gap = gaps[data]
+    kind = kinds[data]
+    gap = kind == 0
     hashes, starts, ends = [], [], []
     breaks = np.unique(offsets[:-1][offsets[:-1] < len(data)]) if len(data) else offsets[:0]
     cuts = _cuts(gap, breaks) if len(data) else [0, 0]
     for a, b in zip(cuts, cuts[1:], strict=False):
         if a == b:
             continue
-        word = ~gap[a:b]
+        word, change = ~gap[a:b], kind[a + 1 : b] != kind[a : b - 1]
         first = word.copy()
-        first[1:] &= gap[a : b - 1]
+        first[1:] &= change
         inside = breaks[np.searchsorted(breaks, a) : np.searchsorted(breaks, b)] - a
         first[inside] = word[inside]
         last = word.copy()
-        last[:-1] &= ~word[1:] | first[1:]
+        last[:-1] &= change | first[1:]
         s, e = np.flatnonzero(first), np.flatnonzero(last) + 1
-        up, down = powers(b - a)
-        total = np.zeros(b - a + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[fold[data[a:b]]] * up[: b - a], out=total[1:])
-        hashes.append(mix((total[e] - total[s]) * down[s] + (e - s).astype(np.uint64)))
+        hashes.append(Spans(BYTE_VALUES[fold[data[a:b]]]).hashes(s, e))
         starts.append(s + a)
         ends.append(e + a)
     join = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, kind)
