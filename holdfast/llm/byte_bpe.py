@@ -24,6 +24,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ from holdfast.sources.tables import read_table
 #: Split pattern that belongs to the vocabulary files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-REMEMBERED = 500_000
+REMEMBERED = 700_000
 TEXTS_AT_ONCE = 500
 
 #: Unicode white space, as a character class.
@@ -135,9 +136,6 @@ class Vocabulary:
         known, encode = self.known.get, self.encode_chunk
         return np.frombuffer(b"".join([known(c) or encode(c) for c in CHUNKS.findall(text)]), np.int32)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
 
 @lru_cache(maxsize=2)
 def load_vocabulary(path: str) -> Vocabulary:
@@ -171,12 +169,15 @@ def decode_tokens(ids: Column, vocabulary: str) -> Column:
     """The bytes that an array of token ids stands for; a null array gives null."""
 
     def decode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = load_vocabulary(vocabulary)
+        table = pa.array(load_vocabulary(vocabulary).tokens, pa.large_binary())
         for part in parts:
-            done = []
-            for at in range(0, len(part), TEXTS_AT_ONCE):
-                done += [None if t is None else tokens.decode(t) for t in part.slice(at, TEXTS_AT_ONCE).to_pylist()]
-            yield pa.array(done, pa.binary())
+            # The tokens' bytes, taken in order, are the texts' bytes end to end.
+            tokens = table.take(part.flatten())
+            ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(part), 0).to_numpy())])
+            places = np.frombuffer(tokens.buffers()[1], np.int64)[: len(tokens) + 1] if len(tokens) else np.zeros(1, np.int64)
+            offsets = pa.py_buffer(places[ends.astype(np.int64)].astype(np.int32))
+            texts = pa.Array.from_buffers(pa.binary(), len(part), [None, offsets, tokens.buffers()[2] or pa.py_buffer(b"")])
+            yield pc.if_else(part.is_valid(), texts, None) if part.null_count else texts
 
     return F.arrow_udf(decode, "binary")(ids)
 

@@ -38,4 +38,7 @@ def test_round_trip_with_nulls_and_clashing_columns(spark, reference):
     for row in got:
         assert bytes(row.back) == (row.text or "").encode()
         assert row.token_ids == reference.encode_ordinary(row.text or "")
+    nulls = spark.createDataFrame([(None,), ([],), ([65, 66],)], "ids array<int>").coalesce(1)
+    back = [r[0] for r in nulls.select(decode_tokens(F.col("ids"), default_vocabulary())).collect()]
+    assert back[0] is None and back[1] == b"" and back[2] == reference.decode_bytes([65, 66])
     assert encode_documents(docs.limit(0), default_vocabulary()).count() == 0
