@@ -65,10 +65,11 @@ def near_duplicates(
     classes = materialize(classes, "classes")
     banded = classes.select("rep", "n", F.explode("bands").alias("band"))
     leaders = banded.groupBy("band").agg(F.min("rep").alias("family"), F.count("*").alias("size")).where("size > 1")
-    members = materialize(banded.join(leaders, "band").select("family", "rep", "n").distinct(), "families")
+    members = materialize(banded.join(leaders.hint("merge"), "band").select("family", "rep", "n").distinct(), "families")
 
     wanted = members.select(F.col("rep").alias("id")).distinct()
-    sets = docs.join(wanted, "id", "leftsemi").mapInArrow(_set_maker(shingle_words), "rep long, shingles binary")
+    # The ids grow with the documents, so these joins never broadcast them.
+    sets = docs.join(wanted.hint("merge"), "id", "leftsemi").mapInArrow(_set_maker(shingle_words), "rep long, shingles binary")
     sets = materialize(sets, "shingles")
 
     weight = members.groupBy("family").agg(F.sum("n").alias("weight"))
@@ -158,7 +159,7 @@ def _within_blocks(blocked: DataFrame, sets: DataFrame, percent: int, most: int)
             found += _forest(ids, _links(held, held, percent))
         return _pairs(found)
 
-    return placed.join(sets, "rep").groupBy("task", "block").applyInArrow(compare, LINKS)
+    return placed.join(sets.hint("merge"), "rep").groupBy("task", "block").applyInArrow(compare, LINKS)
 
 
 def _across_blocks(
@@ -187,7 +188,7 @@ def _across_blocks(
         j = np.flatnonzero(linked.any(axis=0))
         return _pairs([*zip(a[i], b[first], strict=True), *zip(a[linked[:, j].argmax(axis=0)], b[j], strict=True), *_bridges(linked, a, b)])
 
-    return left.union(right).join(sets, "rep").groupBy("family", "row", "block").applyInArrow(compare, LINKS)
+    return left.union(right).join(sets.hint("merge"), "rep").groupBy("family", "row", "block").applyInArrow(compare, LINKS)
 
 
 def _bridges(linked: np.ndarray, a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:

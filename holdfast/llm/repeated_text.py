@@ -111,23 +111,34 @@ def repeated_classes(text: np.ndarray, length: int) -> np.ndarray:
 def _sorted_rotations(text: np.ndarray, length: int) -> np.ndarray:
     """Starts of the circular text's rotations, sorted by at least their first ``length`` bytes."""
     n = len(text)
-    at = lambda values, k: np.roll(values, -k)
+    bits = np.uint64(max(1, (n - 1).bit_length()))
+    known = (64 - int(bits)) // 8
     key = np.zeros(n, np.uint64)
-    for k in range(8):
-        key = key << np.uint64(8) | at(text, k).astype(np.uint64)
-    known, bits = 8, np.uint64(max(1, (n - 1).bit_length()))
+    for k in range(known):
+        key = key << np.uint64(8) | np.roll(text, -k).astype(np.uint64)
     while True:
-        order = np.argsort(key, kind="stable")
+        order, new = _order(key, bits)
         if known >= length:
             return order
-        ranked = key[order]
+        # The rank by so many bytes, with the rank so many bytes on, orders by twice as many.
         rank = np.empty(n, np.uint64)
-        rank[order] = np.cumsum(np.concatenate([[False], ranked[1:] != ranked[:-1]]))
-        times = min(64 // int(bits), 4)
-        key = rank.copy()
-        for k in range(1, times):
-            key = key << bits | at(rank, k * known)
-        known *= times
+        rank[order] = np.cumsum(new)
+        key = (rank << bits) + np.roll(rank, -known)
+        known *= 2
+
+
+def _order(key: np.ndarray, bits: np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the keys, and where in it a new value begins (not at the first).
+
+    Where key and position fit into one number, sorting those numbers is fastest.
+    """
+    if int(key.max()).bit_length() + int(bits) <= 64:
+        packed = np.sort(key << bits | np.arange(len(key), dtype=np.uint64))
+        order, ranked = (packed & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64), packed >> bits
+    else:
+        order = np.argsort(key, kind="stable")
+        ranked = key[order]
+    return order, np.concatenate([[False], ranked[1:] != ranked[:-1]])
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, block_bytes: int = BLOCK_BYTES) -> DataFrame:
