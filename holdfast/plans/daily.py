@@ -77,6 +77,7 @@ def run_day(
     ``stop_before_hold`` ends the day before its snapshot is written, leaving it
     unfinished (used to exercise restarts).
     """
+    store.reopen_from(zones.HOLD, day)
     result = refine_day(landing_day, previous_hold, policy)
     store.write_day(zones.VALID, day, result.valid)
     valid = store.read_day(zones.VALID, day)
@@ -154,13 +155,19 @@ def run_range(
     first: dt.date,
     last: dt.date,
     policy: str = KEEP_ALL,
+    empty_opening: bool = False,
 ) -> ZoneStore:
     """Compute ``first`` .. ``last`` with the keyed replay and store every day's zones.
 
     Same zones as ``run_days`` in a handful of Spark jobs instead of several
-    per day.  The hold snapshots are written last, then marked complete.
+    per day.  All days count as unfinished from the start on; the hold snapshots
+    are written last, then marked complete.  As there, a missing opening hold is
+    an error unless an empty one is asked for.
     """
+    if opening_hold is None and not empty_opening:
+        raise ValueError("no opening hold: pass one, or request an empty opening hold")
     spark = store.spark
+    store.reopen_from(zones.HOLD, first)
     opening = (
         opening_hold.select(*HOLD_COLUMNS)
         if opening_hold is not None
@@ -268,17 +275,25 @@ def _complete_landing(spark: SparkSession, folder: str):
     return complete, tables.dimensions()
 
 
-def price_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Price every complete landing row (all days) from the product list."""
+def price_sales(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Price every complete landing row (all days) and store the priced zone under ``root``.
+
+    A rerun replaces the days it prices.  Without ``root`` a new folder is taken.
+    """
     complete, dims = _complete_landing(spark, folder)
-    return priced_zone(complete, dims)
+    store = ZoneStore(spark, root or work_folder(spark, "priced"))
+    return store.replace_zone(zones.PRICED, priced_zone(complete, dims))
+
 
+def enrich_vendor_usd(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Store the USD extract of every complete landing row: vendor name, rate columns, US dollars.
 
-def enrich_vendor_usd(spark: SparkSession, folder: str) -> DataFrame:
-    """The USD extract of every complete landing row: vendor name, rate columns, US dollars."""
+    ``root`` is as for ``price_sales``.
+    """
     complete, dims = _complete_landing(spark, folder)
     priced = priced_zone(complete, dims)
-    return usd_from_priced(priced, dims).select(
+    store = ZoneStore(spark, root or work_folder(spark, "usd"))
+    return store.replace_zone(zones.USD, usd_from_priced(priced, dims)).select(
         *PRICED_COLUMNS, "batch_date", "vendor_name", *USD_COLUMNS[9:]
     )
 

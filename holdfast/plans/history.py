@@ -13,37 +13,63 @@ from pyspark.sql import functions as F
 from holdfast.operators.enrich import drop_reasons
 from holdfast.operators.refine import KEEP_ALL, LATEST
 from holdfast.operators.report import latest_per_sale, upsert_latest
+from holdfast.plans.daily import run_range, stored_report
 from holdfast.plans.pipeline import full_replay, replay_report, report_rows
 from holdfast.plans.replay import Replay
 from holdfast.schemas import HOLD_COLUMNS, LANDING_COLUMNS, QTY_MISSING, REPORT_COLUMNS, VENDOR_MISSING
+from holdfast.session import materialize, work_folder
+from holdfast.sources import zones
+from holdfast.sources.tables import batch_day_range, read_sales_tables
+from holdfast.sources.zones import ZoneStore
 
 
-def replay_days(spark: SparkSession, folder: str) -> DataFrame:
-    """Report rows of every batch day, each day's hold feeding the next (default policy)."""
-    return replay_report(spark, folder, policy=KEEP_ALL)
+# These jobs store zones under ``root``, one folder a day, days without rows included.  A
+# rerun replaces them; without ``root`` a new folder is taken.
 
 
-def replay_days_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """Report rows of every batch day under the ``latest`` hold policy."""
-    return replay_report(spark, folder, policy=LATEST)
+def replay_days(spark: SparkSession, folder: str, root: str | None = None, policy: str = KEEP_ALL) -> DataFrame:
+    """Report rows of every batch day, each day's hold feeding the next.
+
+    Stores every day's valid, priced, USD, rejects and hold zones.
+    """
+    tables = read_sales_tables(spark, folder)
+    first, last = batch_day_range(tables.landing)
+    store = ZoneStore(spark, root or work_folder(spark, "replay"))
+    run_range(store, tables.clean_landing(), tables.clean_opening_hold(), tables.dimensions(), first, last, policy)
+    return stored_report(store)
+
+
+def replay_days_latest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """As ``replay_days`` under the ``latest`` hold policy."""
+    return replay_days(spark, folder, root, LATEST)
 
 
-def final_hold_after_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """The hold snapshot left after the last batch day."""
+def _store_days(result: Replay, zone: str, rows: DataFrame, root: str | None) -> DataFrame:
+    spark = rows.sparkSession
+    store = ZoneStore(spark, root or work_folder(spark, zone))
+    count = (result.last_day - result.first_day).days + 1
+    store.write_days(zone, rows, [result.first_day + dt.timedelta(days=k) for k in range(count)])
+    return store.read_zone(zone, rows.schema).select(rows.columns)
+
+
+def final_hold_after_replay(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The hold snapshot left after the last batch day, stored as the next day's opening hold."""
     result, _, _ = full_replay(spark, folder)
-    return result.final_hold()
+    store = ZoneStore(spark, root or work_folder(spark, zones.HOLD))
+    store.write_day(zones.HOLD, result.last_day, result.final_hold())
+    return store.read_day(zones.HOLD, result.last_day).select(*HOLD_COLUMNS)
 
 
-def valid_sales_by_day(spark: SparkSession, folder: str) -> DataFrame:
+def valid_sales_by_day(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Every day's valid zone: complete sales after hold release, with batch_date."""
     result, _, _ = full_replay(spark, folder)
-    return result.valid.select(*LANDING_COLUMNS, "batch_date")
+    return _store_days(result, zones.VALID, result.valid.select(*LANDING_COLUMNS, "batch_date"), root)
 
 
-def hold_snapshots_by_day(spark: SparkSession, folder: str) -> DataFrame:
+def hold_snapshots_by_day(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Every day's hold snapshot, with batch_date."""
     result, _, _ = full_replay(spark, folder)
-    return result.snapshots().select(*HOLD_COLUMNS, "batch_date")
+    return _store_days(result, zones.HOLD, result.snapshots().select(*HOLD_COLUMNS, "batch_date"), root)
 
 
 def released_sales_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,27 +90,13 @@ def refine_counts(result: Replay) -> DataFrame:
     landing = per_day(result.landing, "landing_rows")
     valid = per_day(result.valid, "valid_rows")
     new_hold = per_day(result.new_hold(), "new_hold_rows")
-    hold = result.snapshot_sizes()
+    hold, carried, pairs = result.snapshot_sizes(), result.carried_sizes(), result.pair_counts()
     released = result.releases.groupBy("batch_date").agg(F.count(F.lit(1)).alias("released_sales"))
     out = result.days()
-    for part in (landing, valid, new_hold, hold, released):
+    for part in (landing, pairs, valid, new_hold, carried, hold, released):
         out = out.join(part, "batch_date", "left")
-    zero = F.lit(0).cast("long")
-    out = out.select(
-        "batch_date",
-        *[F.coalesce(F.col(c), zero).alias(c) for c in
-          ("landing_rows", "valid_rows", "new_hold_rows", "hold_rows", "released_sales")],
-    )
-    return out.select(
-        "batch_date",
-        "landing_rows",
-        (F.col("valid_rows") + F.col("new_hold_rows")).alias("pairs"),
-        "valid_rows",
-        "new_hold_rows",
-        (F.col("hold_rows") - F.col("new_hold_rows")).alias("carried_rows"),
-        "hold_rows",
-        "released_sales",
-    )
+    counts = ["landing_rows", "pairs", "valid_rows", "new_hold_rows", "carried_rows", "hold_rows", "released_sales"]
+    return out.select("batch_date", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
 
 
 def check_refine_laws(counts: DataFrame) -> DataFrame:
@@ -104,7 +116,7 @@ def check_refine_laws(counts: DataFrame) -> DataFrame:
 def daily_refine_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per-day counts: landed, paired, valid, newly held, carried, snapshot size, releases."""
     result, _, _ = full_replay(spark, folder)
-    counts = refine_counts(result).checkpoint()
+    counts = materialize(refine_counts(result), "refine-counts")
     return check_refine_laws(counts)
 
 
@@ -235,16 +247,16 @@ def release_latency(spark: SparkSession, folder: str) -> DataFrame:
 # ---- enrichment audit and per-sale reports ---------------------------------------------
 
 
-def enrichment_drops(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid rows of any day that yield no report row, with the failed lookup."""
+def enrichment_drops(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Valid rows of any day that yield no report row, with the failed lookup, stored as the rejects zone."""
     result, dims, _ = full_replay(spark, folder)
     drops = drop_reasons(result.valid, dims.products, dims.vendors, dims.rates)
-    return drops.select(*LANDING_COLUMNS, "batch_date", "reason")
+    return _store_days(result, zones.REJECTS, drops.select(*LANDING_COLUMNS, "batch_date", "reason"), root)
 
 
 def report_per_sale(spark: SparkSession, folder: str) -> DataFrame:
     """One report row per sale, from the latest batch day that reported it."""
-    return latest_per_sale(replay_days(spark, folder)).select(*REPORT_COLUMNS, "batch_date")
+    return latest_per_sale(replay_report(spark, folder)).select(*REPORT_COLUMNS, "batch_date")
 
 
 def upsert_sales_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,14 +265,14 @@ def upsert_sales_fact(spark: SparkSession, folder: str) -> DataFrame:
     Latest-wins merging is associative, so merging all days' rows at once into
     the empty table equals merging them day by day.
     """
-    report = replay_days(spark, folder)
+    report = replay_report(spark, folder)
     empty = spark.createDataFrame([], report.schema)
     return upsert_latest(empty, report).select(*REPORT_COLUMNS, "batch_date")
 
 
 def double_counted_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Sales reported more than once across days, with the revenue counted more than once."""
-    report = replay_days(spark, folder).where(F.col("sale_id").isNotNull())
+    report = replay_report(spark, folder).where(F.col("sale_id").isNotNull())
     latest = F.max(F.struct(F.col("batch_date"), F.coalesce(F.col("amount_usd"), F.lit(0.0)).alias("a")))
     agg = report.groupBy("sale_id").agg(
         F.count(F.lit(1)).alias("report_rows"),

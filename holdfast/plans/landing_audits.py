@@ -232,25 +232,17 @@ EXCEPT SELECT store_id, batch_date FROM sent
 
 def unknown_reference_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Product, vendor and currency codes in landed sales that the lookup tables do not know."""
-    landing = _landing(spark, folder)
-    lookups = {
-        "product": ("product_id", read_table(spark, folder, "product_list"), "product_id"),
-        "vendor": ("vendor_id", read_table(spark, folder, "vendor_list"), "vendor_id"),
-        "currency": ("sale_currency", read_table(spark, folder, "usd_rates"), "currency_code"),
-    }
-    parts = []
-    for kind, (col, table, key) in lookups.items():
-        known = table.select(clean(key).alias("code")).where(F.col("code").isNotNull()).distinct()
-        codes = landing.select(clean(col).alias("code"), "batch_date").where(F.col("code").isNotNull())
-        unknown = codes.join(known, "code", "left_anti")
-        parts.append(
-            unknown.groupBy("code").agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.min("batch_date").alias("first_batch"),
-                F.max("batch_date").alias("last_batch"),
-            ).select(F.lit(kind).alias("kind"), "code", "rows", "first_batch", "last_batch")
-        )
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    kinds = {"product": "product_id", "vendor": "vendor_id", "currency": "sale_currency"}
+    lists = {"product": ("product_list", "product_id"), "vendor": ("vendor_list", "vendor_id"), "currency": ("usd_rates", "currency_code")}
+    pairs = F.array(*[F.struct(F.lit(kind).alias("kind"), clean(col).alias("code")) for kind, col in kinds.items()])
+    codes = _landing(spark, folder).select("batch_date", F.explode(pairs).alias("_pair"))
+    counted = codes.where(F.col("_pair.code").isNotNull()).groupBy("_pair.kind", "_pair.code").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("batch_date").alias("first_batch"),
+        F.max("batch_date").alias("last_batch"),
+    )
+    known = [read_table(spark, folder, table).select(F.lit(kind).alias("kind"), clean(key).alias("code")) for kind, (table, key) in lists.items()]
+    return counted.join(known[0].unionByName(known[1]).unionByName(known[2]), ["kind", "code"], "left_anti")
 
 
 UNKNOWN_REFERENCE_CODES_SQL = """
@@ -272,48 +264,31 @@ GROUP BY kind, code
 
 # ---- sketches ----------------------------------------------------------------------------
 
-# Groups whose sketch estimate is below this are recounted exactly; the sketch
-# is within a few percent above it, so every group with fewer than 100
-# distinct sales is exact.
-EXACT_BELOW = 200
-DISTINCT_RSD = 0.01
+# The sketch keeps up to 2^14 hashes a group.  A group with fewer distinct sales is
+# counted exactly, and a larger one with a relative error of about 0.8%.
+SKETCH_LOG_ENTRIES = 14
 
 
 def approx_distinct_sales_per_store_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct sales per store and day from a HyperLogLog++ sketch, exact for small groups.
-
-    The sketch uses fixed memory per group.  Groups whose estimate falls in the
-    small range are recounted exactly from their own rows, which are few.
-    """
-    landing = _landing(spark, folder).select("batch_date", "store_id", "sale_id")
-    est = landing.groupBy("batch_date", "store_id").agg(
-        F.approx_count_distinct("sale_id", DISTINCT_RSD).alias("_est")
-    )
-    small = est.where(F.col("_est") < EXACT_BELOW).select("batch_date", "store_id")
-    exact = (
-        landing.join(small, ["batch_date", "store_id"], "left_semi")
-        .groupBy("batch_date", "store_id")
-        .agg(F.countDistinct("sale_id").alias("_exact"))
-    )
-    return est.join(exact, ["batch_date", "store_id"], "left").select(
-        "batch_date", "store_id", F.coalesce(F.col("_exact"), F.col("_est")).cast("long").alias("est_sales")
-    )
+    """Distinct sales per store and day from a theta sketch of bounded memory."""
+    sketch = F.theta_sketch_agg("sale_id", SKETCH_LOG_ENTRIES)
+    found = _landing(spark, folder).groupBy("batch_date", "store_id").agg(sketch.alias("_sketch"))
+    return found.select("batch_date", "store_id", F.theta_sketch_estimate("_sketch").cast("long").alias("est_sales"))
 
 
 HEAVY_SHARE = 0.01
-CANDIDATE_SUPPORT = 0.005
 
 
 def approx_frequent_products(spark: SparkSession, folder: str, share: float = HEAVY_SHARE) -> DataFrame:
     """Products carrying at least ``share`` of landed rows.
 
-    A frequent-items pass (one scan, bounded memory) proposes at most
-    1/support candidates; only those are counted, and the share is applied to
-    the counts.
+    A frequent-items pass (one scan, bounded memory) proposes at most 2/share
+    candidates, among them every product with that share; only those are
+    counted, and the share is applied to the counts.
     """
     landing = _landing(spark, folder).where(F.col("product_id").isNotNull()).select("product_id")
     total = landing.count()
-    candidates = landing.freqItems(["product_id"], support=CANDIDATE_SUPPORT).first()[0]
+    candidates = landing.freqItems(["product_id"], support=share / 2).first()[0]
     if total == 0 or not candidates:
         return spark.createDataFrame([], "product_id STRING, est_rows BIGINT")
     counted = (

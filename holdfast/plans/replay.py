@@ -98,14 +98,23 @@ class Replay:
         )
 
     def snapshot_sizes(self) -> DataFrame:
-        """Rows in each day's snapshot (``batch_date``, ``hold_rows``), without expanding the snapshots.
+        """Rows in each day's snapshot (``batch_date``, ``hold_rows``), without expanding the snapshots."""
+        return self._sizes(0, "hold_rows")
 
-        Each hold row adds one on the day it enters (or on the first day, for
+    def carried_sizes(self) -> DataFrame:
+        """Rows in each day's snapshot that were on hold the day before (``batch_date``, ``carried_rows``)."""
+        return self._sizes(1, "carried_rows")
+
+    def _sizes(self, after: int, name: str) -> DataFrame:
+        """Per day, the hold rows that entered at least ``after`` days ago and have not left.
+
+        Each hold row adds one on the day it counts from (or on the first day, for
         rows held before it) and removes one on the day it leaves; a running
         sum over the days gives the sizes.  Only per-day counts are shuffled.
         """
         first = _day_lit(self.first_day)
-        entered = self.history.groupBy(F.greatest(F.col("born"), first).alias("batch_date")).agg(
+        counts_from = F.greatest(F.date_add("born", after), first)
+        entered = self.history.groupBy(counts_from.alias("batch_date")).agg(
             F.count(F.lit(1)).alias("_in")
         )
         left = (
@@ -116,7 +125,21 @@ class Replay:
         days = self.days().join(entered, "batch_date", "left").join(left, "batch_date", "left")
         change = F.coalesce(F.col("_in"), F.lit(0)) - F.coalesce(F.col("_out"), F.lit(0))
         running = Window.orderBy("batch_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return days.select("batch_date", F.sum(change).over(running).cast("long").alias("hold_rows"))
+        return days.select("batch_date", F.sum(change).over(running).cast("long").alias(name))
+
+    def pair_counts(self) -> DataFrame:
+        """Per day, landing rows times the rows their sale had on hold, at least one each (``pairs``).
+
+        Counted from the landing and the hold history, not from the refined rows.
+        """
+        rows = self.landing.groupBy("batch_date", "sale_id").agg(F.count(F.lit(1)).alias("_rows"))
+        held = self.history.where(F.col("sale_id").isNotNull()).select(F.col("sale_id").alias("_held"), "born", "died")
+        before = (F.col("born") < F.col("batch_date")) & (F.col("died").isNull() | (F.col("died") >= F.col("batch_date")))
+        matched = rows.join(held, (F.col("sale_id") == F.col("_held")) & before, "left")
+        each = matched.groupBy("batch_date", "sale_id").agg(
+            (F.first("_rows") * F.greatest(F.lit(1), F.count("_held"))).alias("_pairs")
+        )
+        return each.groupBy("batch_date").agg(F.sum("_pairs").alias("pairs"))
 
     def snapshot(self, day: dt.date) -> DataFrame:
         """The hold snapshot at the end of ``day`` (the opening hold for the day before the first)."""

@@ -32,15 +32,23 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the file system remove a folder of this run when the application ends."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
 def materialize(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint root and return a scan of it.
 
     This cuts the lineage like ``checkpoint()`` but computes the plan only
     once, and the stage survives the loss of the executors that computed it.
     With ``partition_by`` the rows go to one folder per value, so a filter on
-    that column later reads only the matching folders.
+    that column later reads only the matching folders.  The copy is deleted when
+    the application ends.
     """
     path = work_folder(df.sparkSession, name)
     writer = df.write if partition_by is None else df.write.partitionBy(partition_by)
     writer.parquet(path)
+    _delete_at_exit(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -22,6 +22,7 @@ HOLD = "hold"
 PRICED = "priced"
 USD = "usd"
 REJECTS = "rejects"
+LANDING = "landing"
 
 
 class ZoneStore:
@@ -67,7 +68,8 @@ class ZoneStore:
         zone_path = self.zone_path(zone)
         started = _mtime(self.spark, touch(self.spark, f"{zone_path}/_write_started"))
         (
-            df.write.mode("overwrite")
+            df.hint("rebalance", "batch_date")  # a day's rows together, large days in several files
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_date")
             .parquet(zone_path)
@@ -80,8 +82,28 @@ class ZoneStore:
             else:
                 empty.write.mode("overwrite").parquet(path)
 
+    def reopen_from(self, zone: str, day: dt.date) -> None:
+        """Take ``day`` and all later days of a zone as unfinished until they are written again.
+
+        Called before a run touches any of them, so that a run that stops halfway
+        is not taken for finished because of what an earlier run completed.
+        """
+        touch(self.spark, f"{self.zone_path(zone)}/_reopened/{day.isoformat()}")
+
+    def replace_zone(self, zone: str, df: DataFrame) -> DataFrame:
+        """Replace the days that ``df`` has rows for and return their stored rows, columns as in ``df``."""
+        days = sorted(r[0] for r in df.select("batch_date").distinct().collect() if r[0] is not None)
+        self.write_days(zone, df, days)
+        return self.read_zone(zone, df.schema).where(F.col("batch_date").isin(days)).select(df.columns)
+
     def has_day(self, zone: str, day: dt.date) -> bool:
-        return _exists(self.spark, f"{self.day_path(zone, day)}/_SUCCESS")
+        """Whether the day is written, and was so after the last reopening that covers it."""
+        done = f"{self.day_path(zone, day)}/_SUCCESS"
+        if not _exists(self.spark, done):
+            return False
+        written = _mtime(self.spark, done)
+        marks = list_files(self.spark, f"{self.zone_path(zone)}/_reopened")
+        return all(written > at for name, at in marks if name <= day.isoformat())
 
     def written_days(self, zone: str) -> list[dt.date]:
         """Days of a zone whose write completed, in date order."""
@@ -112,6 +134,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """Names and modification times of the files in a folder; none if it does not exist."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [(s.getPath().getName(), int(s.getModificationTime())) for s in fs.listStatus(p) if s.isFile()]
+
+
 def touch(spark: SparkSession, path: str) -> str:
     """Create (or replace) an empty marker file; returns its path."""
     fs, p = _fs(spark, path)

@@ -24,7 +24,9 @@ from holdfast.sources.dumps import (
     validate_lines,
 )
 
-DUMP_GLOB = "Sales_Landing/SalesDump_*/*.dat"
+# A corrected dump is sent to an arrival folder of its own, as ``<arrival>/Sales_Landing/...``,
+# because a file stream reads no path twice.
+DUMP_GLOB = "{Sales_Landing,*/Sales_Landing}/SalesDump_*/*.dat"
 LANDING_DIR = "landing"
 REJECTS_DIR = "rejects"
 
@@ -35,10 +37,17 @@ def dump_file_stream(spark: SparkSession, source_root: str) -> DataFrame:
         spark.readStream.format("text")
         .option("wholetext", True)
         .load(f"{source_root.rstrip('/')}/{DUMP_GLOB}")
-        .select(F.col("_metadata.file_path").alias("_file"), "value")
+        .select(F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_modification_time").alias("_sent"), "value")
     )
 
 
+def newest_files(files: DataFrame) -> DataFrame:
+    """The file sent last for each dump of a micro-batch."""
+    dump = F.regexp_extract("_file", r"Sales_Landing/.*$", 0)
+    newest = files.groupBy(dump.alias("_dump")).agg(F.max(F.struct("_sent", "_file", "value")).alias("_newest"))
+    return newest.select("_newest._file", "_newest.value")
+
+
 def _write_partitions(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
@@ -52,7 +61,7 @@ def start_ingest(spark: SparkSession, source_root: str, out_root: str, checkpoin
     out = out_root.rstrip("/")
 
     def handle_batch(files: DataFrame, batch_id: int) -> None:
-        lines = file_lines(files).persist()
+        lines = file_lines(newest_files(files)).persist()
         _write_partitions(scan_lines(lines).select(*SCANNED_COLUMNS), f"{out}/{LANDING_DIR}")
         rejects = validate_lines(lines).withColumn("batch_date", batch_day_from_path(F.col("path")))
         _write_partitions(rejects.withColumn("store_id", store_from_path(F.col("path"))), f"{out}/{REJECTS_DIR}")

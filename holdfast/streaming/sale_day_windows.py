@@ -3,8 +3,8 @@
 A row is too late when its sale day is more than ``LATE_DAYS`` days before the
 batch day that carried it; such rows are not counted and go to a side output.
 The per-day aggregates are kept as state until the watermark, which trails the
-newest sale day by ``LATE_DAYS`` days, passes them: a window closes three days
-after its sale day.  Updated aggregates of each micro-batch are appended to a
+newest sale day by one day more, passes them: rows up to and including
+``LATE_DAYS`` days late still find their window open.  Updated aggregates of each micro-batch are appended to a
 log keyed by batch id; the newest value of each key is the result.
 """
 
@@ -37,7 +37,7 @@ def day_windows(stream: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
     rows = on_time(stream, late_days).withColumn("sale_day", utc_date("sale_date"))
     rows = rows.withColumn("_day_ts", F.col("sale_day").cast("timestamp"))
     return (
-        rows.withWatermark("_day_ts", f"{late_days} days")
+        rows.withWatermark("_day_ts", f"{late_days + 1} days")
         .groupBy("_day_ts", "sale_day", "store_id")
         .agg(
             F.count(F.lit(1)).alias("rows"),
