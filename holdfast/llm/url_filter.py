@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from holdfast.llm.hashing import GOLDEN, mix
 from holdfast.sources.tables import read_table
@@ -165,33 +166,30 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url", defa
     cascades = {v: build_cascade(rules.where(F.col("verdict") == v).select("key"), universe) for v in verdicts}
     shared = pages.sparkSession.sparkContext.broadcast(cascades)
 
-    def choose(h1: pa.Array, h2: pa.Array) -> pa.Array:
-        """Position of the first listed key and its verdict."""
-        offsets = h1.offsets.to_numpy() - h1.offsets[0].as_py()
-        rows = np.stack([h1.flatten().to_numpy(), h2.flatten().to_numpy()], axis=1)
-        found = np.full(len(h1), -1)
-        verdict = np.full(len(h1), -1)
-        for v, cascade in enumerate(shared.value.values()):
-            hits = np.flatnonzero(cascade.contains(rows))
-            owner, first = np.unique(np.searchsorted(offsets, hits, side="right") - 1, return_index=True)
-            at = hits[first] - offsets[owner]
-            better = (found[owner] < 0) | (at < found[owner])
-            found[owner[better]], verdict[owner[better]] = at[better], v
-        names = np.array([*shared.value, None], object)
-        return pa.StructArray.from_arrays([pa.array(found, pa.int32()), pa.array(names[verdict], pa.string())], ["at", "verdict"])
-
-    hashes = [F.transform(keys, lambda k: F.xxhash64(k)), F.transform(keys, lambda k: F.xxhash64(F.lit("second"), k))]
-    choice = F.arrow_udf(choose, "at int, verdict string")(*hashes)
-    judged = pages.withColumn("judged", choice)
-    return judged.withColumn(
-        "judged",
-        F.struct(
-            url_host(url).alias("host"),
-            url_path(url).alias("path"),
-            F.when(F.col("judged.at") >= 0, F.get(keys, F.col("judged.at"))).alias("rule"),
-            F.coalesce("judged.verdict", F.lit(default)).alias("verdict"),
-        ),
-    )
+    names = np.array([*cascades, default], object)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch["keys"]
+            offsets = np.concatenate([[0], np.cumsum(keys.value_lengths().to_numpy())])
+            rows = np.stack([batch[h].flatten().to_numpy() for h in ("h1", "h2")], axis=1)
+            first, verdict = np.full(len(keys), len(rows)), np.full(len(keys), len(names) - 1)
+            for v, cascade in enumerate(shared.value.values()):
+                hits = np.flatnonzero(cascade.contains(rows))
+                owner, at = np.unique(np.searchsorted(offsets, hits, side="right") - 1, return_index=True)
+                better = hits[at] < first[owner]
+                first[owner[better]], verdict[owner[better]] = hits[at][better], v
+            rule = keys.flatten().take(pa.array(first, mask=first == len(rows)))
+            parts = [batch["host"], batch["path"], rule, pa.array(names[verdict], pa.string())]
+            judged = pa.StructArray.from_arrays(parts, ["host", "path", "rule", "verdict"])
+            yield pa.record_batch([batch["page"], judged], ["page", "judged"])
+
+    found = pages.select(F.struct(*pages.columns).alias("page"), url_host(url).alias("host"), url_path(url).alias("path"), keys.alias("keys"))
+    found = found.withColumn("h1", F.transform("keys", lambda k: F.xxhash64(k)))
+    found = found.withColumn("h2", F.transform("keys", lambda k: F.xxhash64(F.lit("second"), k)))
+    judged = T.StructType([T.StructField(c, T.StringType()) for c in ("host", "path", "rule", "verdict")])
+    schema = T.StructType([found.schema["page"], T.StructField("judged", judged)])
+    return found.mapInArrow(judge, schema).select("page.*", "judged")
 
 
 def judge_pages(spark: SparkSession, folder: str) -> DataFrame:
