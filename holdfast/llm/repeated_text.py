@@ -175,7 +175,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
     found = held.where("not crowded").groupBy(blocks.alias("block")).applyInArrow(_search(length), REPEATED)
     single = held.where("crowded").mapInArrow(_single_strings(length), "anchor long, piece long, weight long, place int, string long, second long")
     times = single.groupBy("string", "second").agg(F.sum("weight").alias("times")).where("times > 1")
-    single = single.join(times, ["string", "second"]).select("anchor", "piece", F.col("place").alias("first"), (F.col("place") + 1).alias("after"))
+    single = single.join(times, ["string", "second"]).groupBy("anchor", "piece").agg(F.collect_list("place").alias("places"))
+    single = single.mapInArrow(_stretches, REPEATED)
     found = found.unionByName(single)
 
     cover = runs.join(found, ["anchor", "piece"]).select(
@@ -253,6 +254,17 @@ def _single_strings(length: int):
     return single
 
 
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Neighbouring places of each piece as one stretch."""
+    for batch in batches:
+        for anchor, piece, places in zip(batch["anchor"], batch["piece"], batch["places"], strict=True):
+            at = np.sort(places.values.to_numpy())
+            edge = np.flatnonzero(np.diff(at) != 1)
+            first, last = at[np.concatenate([[0], edge + 1])], at[np.concatenate([edge, [len(at) - 1]])]
+            own = [pa.array([x.as_py()] * len(first), pa.int64()) for x in (anchor, piece)]
+            yield pa.record_batch([*own, pa.array(first, pa.int32()), pa.array(last + 1, pa.int32())], ["anchor", "piece", "first", "after"])
+
+
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge each text's spans and take them out."""
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
