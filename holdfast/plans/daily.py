@@ -84,7 +84,7 @@ def run_day(
     store.write_day(zones.PRICED, day, priced_zone(valid, dims))
     priced = store.read_day(zones.PRICED, day)
     store.write_day(zones.USD, day, usd_from_priced(priced, dims))
-    store.write_day(zones.REJECTS, day, _rejects(valid, dims))
+    store.write_day(zones.REJECTS, day, rejects(valid, dims))
     if stop_before_hold:
         return
     store.write_day(zones.HOLD, day, result.hold())
@@ -182,7 +182,7 @@ def run_range(
     usd = usd_from_priced(store.read_zone(zones.PRICED).where(_in_range(first, last)), dims)
     store.write_days(zones.USD, usd, days)
     valid_days = store.read_zone(zones.VALID).where(_in_range(first, last))
-    store.write_days(zones.REJECTS, _rejects(valid_days, dims), days)
+    store.write_days(zones.REJECTS, rejects(valid_days, dims), days)
     store.write_days(zones.HOLD, result.snapshots(), days)
     return store
 
@@ -225,7 +225,7 @@ def resume_range(
     return rerun_from(store, landing, dims, begin, last, policy)
 
 
-def _rejects(valid: DataFrame, dims: Dimensions) -> DataFrame:
+def rejects(valid: DataFrame, dims: Dimensions) -> DataFrame:
     """Valid rows the enrichment drops, beside the report, with the failed lookup."""
     extras = [c for c in valid.columns if c not in LANDING_COLUMNS]
     return enrich.drop_reasons(valid, dims.products, dims.vendors, dims.rates).select(

@@ -62,7 +62,7 @@ def final_hold_after_replay(spark: SparkSession, folder: str, root: str | None =
 
 def valid_sales_by_day(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Every day's valid zone: complete sales after hold release, with batch_date."""
-    result, _, _ = full_replay(spark, folder)
+    result, _, _ = full_replay(spark, folder, whole_hold=False)
     return _store_days(result, zones.VALID, result.valid.select(*LANDING_COLUMNS, "batch_date"), root)
 
 
@@ -123,33 +123,41 @@ def daily_refine_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def hold_backlog_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per day and hold reason: held rows, distinct held sales and rows without a sale id."""
     result, _, _ = full_replay(spark, folder)
-    return result.snapshots().groupBy("batch_date", "hold_reason").agg(
-        F.count(F.lit(1)).alias("held_rows"),
-        F.countDistinct("sale_id").alias("held_sales"),
-        F.sum(F.when(F.col("sale_id").isNull(), 1).otherwise(0)).cast("long").alias("null_id_rows"),
+    no_id = F.col("sale_id").isNull().cast("long")
+    rows = result.held_spans().select(
+        "hold_reason", "since", "until", F.lit(1).alias("held_rows"), F.lit(0).alias("held_sales"), no_id.alias("null_id_rows")
     )
+    sales = hold_runs(result, "sale_id", "hold_reason").select(
+        "hold_reason", F.greatest("run_start", F.lit(result.first_day).cast("date")).alias("since"),
+        F.col("run_end").alias("until"), F.lit(0).alias("held_rows"), F.lit(1).alias("held_sales"), F.lit(0).alias("null_id_rows"),
+    )
+    totals = result.daily_totals(rows.unionByName(sales.where("since < until")), "hold_reason")
+    return totals.where("held_rows > 0").select("batch_date", "hold_reason", "held_rows", "held_sales", "null_id_rows")
 
 
 # ---- aging ---------------------------------------------------------------------
 
 
-def hold_runs(result: Replay) -> DataFrame:
+def hold_runs(result: Replay, *keys: str) -> DataFrame:
     """Unbroken periods each sale spent on hold: ``sale_id, run_start, run_end`` (end exclusive).
 
+    With ``keys``, periods are told apart by those columns of the hold instead of the sale id.
+
     A sale is on hold on a day when any of its hold rows is; the union of its
     rows' ``[born, died)`` intervals, merged where they touch or overlap, gives
     the runs.  Only distinct intervals per sale are sorted, never one row per
     held day; a row still held at the end runs to the day after the last day.
     The opening hold counts as the snapshot of the day before the first day.
     """
+    keys = keys or ("sale_id",)
     after_last = F.lit(result.last_day + dt.timedelta(days=1)).cast("date")
     spans = (
         result.history.where(F.col("sale_id").isNotNull())
-        .select("sale_id", F.col("born").alias("s"), F.coalesce(F.col("died"), after_last).alias("e"))
+        .select(*keys, F.col("born").alias("s"), F.coalesce(F.col("died"), after_last).alias("e"))
         .where(F.col("s") < F.col("e"))
         .distinct()
     )
-    order = Window.partitionBy("sale_id").orderBy("s", "e")
+    order = Window.partitionBy(*keys).orderBy("s", "e")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     flagged = spans.withColumn("_reach", F.max("e").over(before)).withColumn(
         "_new", F.when(F.col("_reach").isNull() | (F.col("s") > F.col("_reach")), 1).otherwise(0)
@@ -157,7 +165,7 @@ def hold_runs(result: Replay) -> DataFrame:
     numbered = flagged.withColumn(
         "_run", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    return numbered.groupBy("sale_id", "_run").agg(
+    return numbered.groupBy(*keys, "_run").agg(
         F.min("s").alias("run_start"), F.max("e").alias("run_end")
     ).drop("_run")
 
@@ -249,7 +257,7 @@ def release_latency(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrichment_drops(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Valid rows of any day that yield no report row, with the failed lookup, stored as the rejects zone."""
-    result, dims, _ = full_replay(spark, folder)
+    result, dims, _ = full_replay(spark, folder, whole_hold=False)
     drops = drop_reasons(result.valid, dims.products, dims.vendors, dims.rates)
     return _store_days(result, zones.REJECTS, drops.select(*LANDING_COLUMNS, "batch_date", "reason"), root)
 
@@ -291,7 +299,7 @@ def double_counted_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_with_vendor_details(spark: SparkSession, folder: str) -> DataFrame:
     """Report rows with the address of the vendor listing each row was enriched from."""
-    result, dims, _ = full_replay(spark, folder)
+    result, dims, _ = full_replay(spark, folder, whole_hold=False)
     return report_rows(result.valid, dims, "batch_date", with_address=True)
 
 
@@ -305,7 +313,7 @@ def replay_days_current_lookups(spark: SparkSession, folder: str) -> DataFrame:
     from holdfast.plans.dimension_audits import current_products, current_rates, current_vendors
     from holdfast.sources.tables import Dimensions
 
-    result, dims, _ = full_replay(spark, folder)
+    result, dims, _ = full_replay(spark, folder, whole_hold=False)
     current = Dimensions(
         products=current_products(dims.products),
         vendors=current_vendors(dims.vendors),
@@ -327,7 +335,7 @@ def report_by_vendor_address_in_force(spark: SparkSession, folder: str) -> DataF
     from holdfast.plans.dimension_audits import VENDOR_FIELDS, vendor_periods
     from holdfast.schemas import VENDOR_ADDRESS_COLUMNS
 
-    result, dims, _ = full_replay(spark, folder)
+    result, dims, _ = full_replay(spark, folder, whole_hold=False)
     priced = enrich.price(result.valid, dims.products)
     periods = vendor_periods(dims.vendors).select(
         F.col("vendor_id").alias("_v_id"), *VENDOR_FIELDS, "valid_from", "valid_to", "registration"

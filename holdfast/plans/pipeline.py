@@ -42,12 +42,15 @@ def report_rows(valid: DataFrame, dims: Dimensions, *extra: str, with_address: b
 
 
 def full_replay(
-    spark: SparkSession, folder: str, policy: str = KEEP_ALL
+    spark: SparkSession, folder: str, policy: str = KEEP_ALL, whole_hold: bool = True
 ) -> tuple[Replay, Dimensions, SalesTables]:
-    """Replay every batch day of a folder's landing from its opening hold."""
+    """Replay every batch day of a folder's landing from its opening hold.
+
+    ``whole_hold`` is as for ``replay``.
+    """
     tables = read_sales_tables(spark, folder)
     first, last = batch_day_range(tables.landing)
-    result = replay(tables.clean_landing(), tables.clean_opening_hold(), first, last, policy)
+    result = replay(tables.clean_landing(), tables.clean_opening_hold(), first, last, policy, whole_hold)
     return result, tables.dimensions(), tables
 
 
@@ -55,5 +58,5 @@ def replay_report(
     spark: SparkSession, folder: str, *extra: str, policy: str = KEEP_ALL, with_address: bool = False
 ) -> DataFrame:
     """R: the report rows of every replayed day with ``batch_date`` (and extra columns)."""
-    result, dims, _ = full_replay(spark, folder, policy)
+    result, dims, _ = full_replay(spark, folder, policy, whole_hold=False)
     return report_rows(result.valid, dims, "batch_date", *extra, with_address=with_address)

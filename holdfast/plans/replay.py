@@ -47,6 +47,9 @@ from holdfast.session import checkpoint_root, materialize
 
 STEP = "_step"
 STATEFUL = "_stateful"
+NEXT_DAY = "_next_day"
+# Step number of rows whose sale never pairs with its hold.
+UNPAIRED = 0
 EXTRA = ["batch_date", "store_id", "line_no"]
 # Columns of the per-step state table: a hold or landing row plus bookkeeping.
 STATE_COLUMNS = HOLD_COLUMNS + EXTRA + ["born", "died", "kind", "released"]
@@ -127,6 +130,36 @@ class Replay:
         running = Window.orderBy("batch_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return days.select("batch_date", F.sum(change).over(running).cast("long").alias(name))
 
+    def held_spans(self) -> DataFrame:
+        """Hold rows with the days of the replay they were held: ``since`` to ``until`` (exclusive)."""
+        since = F.greatest(F.col("born"), _day_lit(self.first_day))
+        until = F.coalesce(F.col("died"), _day_lit(self.last_day + dt.timedelta(days=1)))
+        return self.history.withColumn("since", since).withColumn("until", until).where("since < until")
+
+    def daily_totals(self, spans: DataFrame, *keys: str) -> DataFrame:
+        """Per key and day, the sums of the other columns over the spans that cover the day.
+
+        ``spans`` has ``since`` and ``until`` (exclusive).  Each span adds its values
+        on one day and takes them back on another, so spans are never copied for
+        every day; only the sums per day are.  Days before the first span are left out.
+        """
+        names = [c for c in spans.columns if c not in (*keys, "since", "until")]
+        ends = F.array(
+            F.struct(F.col("since").alias("day"), F.lit(1).alias("sign")),
+            F.struct(F.col("until").alias("day"), F.lit(-1).alias("sign")),
+        )
+        edges = spans.select(*keys, *names, F.explode(ends).alias("_end"))
+        changes = edges.groupBy(*keys, F.col("_end.day").alias("day")).agg(
+            *[F.sum(F.col(c) * F.col("_end.sign")).alias(c) for c in names]
+        )
+        order = Window.partitionBy(*keys).orderBy("day")
+        running = changes.select(
+            *keys, "day", *[F.sum(c).over(order).alias(c) for c in names],
+            F.coalesce(F.date_sub(F.lead("day").over(order), 1), _day_lit(self.last_day)).alias("_to"),
+        )
+        days = F.explode(F.sequence("day", "_to", F.expr("INTERVAL 1 DAY"))).alias("batch_date")
+        return running.where("day <= _to").select(*keys, days, *names)
+
     def pair_counts(self) -> DataFrame:
         """Per day, landing rows times the rows their sale had on hold, at least one each (``pairs``).
 
@@ -164,8 +197,18 @@ def replay(
     first_day: dt.date,
     last_day: dt.date,
     policy: str = KEEP_ALL,
+    whole_hold: bool = True,
 ) -> Replay:
-    """Replay cleaned landing rows (with ``batch_date``) from a cleaned opening hold."""
+    """Replay cleaned landing rows (with ``batch_date``) from a cleaned opening hold.
+
+    Each incomplete row of a sale repeats every row that the sale has on hold, so
+    the hold of a sale that comes back on many days without ever being completed,
+    such as the header lines of text dumps, grows exponentially.  Jobs that need
+    only valid rows and releases pass ``whole_hold=False``: sales whose rows never
+    carry a quantity, or never a vendor, then stay out of the pairing.  They can
+    yield neither valid rows nor releases, and ``history`` has each of their rows
+    once, those of the opening hold to the end.
+    """
     check_policy(policy)
     spark = landing.sparkSession
     checkpoint_root(spark)
@@ -197,23 +240,36 @@ def replay(
     # its days.  Stateless and numbered stateful rows are written by one job,
     # in two folders, so the landing is joined to the stateful sales once.
     stateful_rows = tagged.where(F.col("_touched").isNotNull()).drop("_touched")
-    sale_days = stateful_rows.select("sale_id", "batch_date").distinct()
-    numbered = sale_days.withColumn(
-        STEP, F.dense_rank().over(Window.partitionBy("sale_id").orderBy("batch_date"))
+    has = {"_qty": F.col("quantity_sold").isNotNull(), "_vendor": F.col("vendor_id").isNotNull()}
+    opening_keyed = opening.where(F.col("sale_id").isNotNull()).withColumn("batch_date", F.lit(None).cast("date"))
+    sale_days = (
+        stateful_rows.select("sale_id", "batch_date", *[v.alias(k) for k, v in has.items()])
+        .unionByName(opening_keyed.select("sale_id", "batch_date", *[v.alias(k) for k, v in has.items()]))
+        .groupBy("sale_id", "batch_date")
+        .agg(*[F.max(k).alias(k) for k in has])
     )
+    sale = Window.partitionBy("sale_id")
+    by_day = sale.orderBy(F.col("batch_date").asc_nulls_last())
+    paired = F.lit(True) if whole_hold else F.max("_qty").over(sale) & F.max("_vendor").over(sale)
+    numbered = sale_days.select(
+        "sale_id",
+        "batch_date",
+        F.when(paired, F.dense_rank().over(by_day)).otherwise(UNPAIRED).alias(STEP),
+        F.lead("batch_date").over(by_day).alias(NEXT_DAY),
+    ).where(F.col("batch_date").isNotNull())
     stateless = tagged.where(F.col("_touched").isNull()).drop("_touched").unionByName(
         no_id.where(is_complete())
     )
     split = materialize(
-        stateless.withColumn(STEP, F.lit(None).cast("int"))
+        stateless.withColumn(STEP, F.lit(None).cast("int")).withColumn(NEXT_DAY, F.lit(None).cast("date"))
         .unionByName(
-            stateful_rows.join(numbered, ["sale_id", "batch_date"]).select(*LANDING_COLUMNS, *EXTRA, STEP)
+            stateful_rows.join(numbered, ["sale_id", "batch_date"]).select(*LANDING_COLUMNS, *EXTRA, STEP, NEXT_DAY)
         )
         .withColumn(STATEFUL, F.col(STEP).isNotNull()),
         "replay-split",
         partition_by=STATEFUL,
     )
-    direct_valid = split.where(~F.col(STATEFUL)).drop(STATEFUL, STEP)
+    direct_valid = split.where(~F.col(STATEFUL)).drop(STATEFUL, STEP, NEXT_DAY)
     stateful = split.where(F.col(STATEFUL)).drop(STATEFUL)
     steps = stateful.agg(F.max(STEP)).first()[0] or 0
 
@@ -222,10 +278,14 @@ def replay(
     )
     valid_parts = [direct_valid.select(*LANDING_COLUMNS, *EXTRA)]
     history_parts = []
+    if not whole_hold:
+        unpaired = stateful.where(F.col(STEP) == UNPAIRED).withColumn("hold_reason", hold_reason())
+        waiting = _as_state(unpaired, kind="held", born=F.col("batch_date"), died=None if policy == KEEP_ALL else F.col(NEXT_DAY))
+        history_parts.append(waiting)
     release_parts = []
     for step in range(1, steps + 1):
         out = materialize(
-            _fold_step(stateful.where(F.col(STEP) == step).drop(STEP), held, policy), f"replay-step{step}"
+            _fold_step(stateful.where(F.col(STEP) == step).drop(STEP, NEXT_DAY), held, policy), f"replay-step{step}"
         )
         valid_parts.append(out.where(F.col("kind") == "valid").select(*LANDING_COLUMNS, *EXTRA))
         history_parts.append(out.where(F.col("kind").isin("ended", "final")))
@@ -258,14 +318,14 @@ def replay(
     return Replay(first_day, last_day, policy, valid, history, releases, landing)
 
 
-def _as_state(df: DataFrame, kind: str, born) -> DataFrame:
+def _as_state(df: DataFrame, kind: str, born, died=None) -> DataFrame:
     """Give hold rows the state layout."""
     cols = []
     for c in STATE_COLUMNS:
         if c == "born":
             cols.append(born.alias("born"))
         elif c == "died":
-            cols.append(F.lit(None).cast("date").alias("died"))
+            cols.append((F.lit(None).cast("date") if died is None else died).alias("died"))
         elif c == "kind":
             cols.append(F.lit(kind).alias("kind"))
         elif c == "released":

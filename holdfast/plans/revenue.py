@@ -18,7 +18,7 @@ from holdfast.schemas import REPORT_COLUMNS
 
 def sales_report(spark: SparkSession, folder: str, with_address: bool = False) -> tuple[DataFrame, dt.date, dt.date]:
     """R with batch_date and store_id, and the replayed day range."""
-    result, dims, _ = full_replay(spark, folder)
+    result, dims, _ = full_replay(spark, folder, whole_hold=False)
     rows = report_rows(result.valid, dims, "batch_date", "store_id", with_address=with_address)
     return rows, result.first_day, result.last_day
 
