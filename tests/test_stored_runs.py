@@ -7,7 +7,7 @@ import pytest
 from rows import D1, D2, D3, hold_df, landing_df, products_df, rates_df, sale, vendors_df
 
 from holdfast.plans.daily import run_range, stored_report
-from holdfast.plans.stored_runs import recover_rejects, withdraw_dump, zone_counts
+from holdfast.plans.stored_runs import recover_rejects, restate, withdraw_dump, zone_counts
 from holdfast.session import work_folder
 from holdfast.sources import zones
 from holdfast.sources.tables import Dimensions
@@ -69,3 +69,38 @@ def test_codes_in_another_case_are_recovered_once(run):
         ]
         assert sorted(r["sale_id"] for r in stored_report(store).collect()) == ["A", "B", "C"]
         assert [r["sale_id"] for r in store.read_zone(zones.REJECTS).collect()] == ["D"]
+
+
+def test_restated_price_changes_only_its_days(spark):
+    def lists(cup, euro):
+        return Dimensions(
+            products_df(spark, [("P1", "Cup", cup, "USD", None), ("P2", "Mat", 30, "USD", None)]),
+            vendors_df(spark, [("V1", "One", None, None, None, None, None, None)]),
+            rates_df(spark, [("Dollar", "USD", 1.0, None), ("Euro", "EUR", euro, None)]),
+        )
+
+    rows = [
+        sale("A", 2, "V1", D1),
+        sale("B", 1, "V1", D1, product="P2"),
+        sale("C", 1, "V1", D2, product="P2"),
+        sale("D", 3, "V1", D3, product="P2", currency="EUR"),
+        sale("E", 3, "V9", D3, product="P2", currency="EUR"),
+        sale("F", None, "V1", D3),
+    ]
+    old, new = lists(10, None), lists(12, 0.5)
+    store = ZoneStore(spark, work_folder(spark, "test-restate"))
+    run_range(store, landing_df(spark, rows), hold_df(spark, []), old, D1, D3)
+    hold = _rows(store.read_zone(zones.HOLD))
+    untouched = store.read_day(zones.USD, D2).inputFiles()
+    got = {tuple(r) for r in restate(store, old, new).collect()}
+    assert got == {
+        (D1, "USD", 2, 1, 50.0, 54.0),
+        (D2, "USD", 1, 0, 30.0, 30.0),
+        (D3, "EUR", 1, 1, None, 180.0),
+    }
+    assert {(r["sale_id"], r["amount_usd"]) for r in stored_report(store).collect()} == {
+        ("A", 24.0), ("B", 30.0), ("C", 30.0), ("D", 180.0),
+    }
+    assert _rows(store.read_zone(zones.HOLD)) == hold
+    assert store.read_day(zones.USD, D2).inputFiles() == untouched
+    assert all(r[3] == 0 for r in restate(store, new, new).collect())
