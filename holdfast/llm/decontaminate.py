@@ -1,7 +1,7 @@
 """Benchmark passages in documents, found by fingerprints of item-sized windows.
 
 For every benchmark item, each window of as many words in a document is a
-possible copy.  Windows get a 64-bit SimHash of their word shingles.  The items'
+possible copy; a document of fewer words is one window as a whole.  Windows get a 64-bit SimHash of their word shingles.  The items'
 fingerprints are indexed by four 16-bit blocks: if two fingerprints differ in at
 most RADIUS bits, some block differs in at most a quarter of them, so looking up
 all block values that near finds every item within the radius.  Candidates are
@@ -106,6 +106,7 @@ class BenchmarkIndex:
     def matches(self, texts: pa.Array) -> Iterator[tuple[int, int, float, int, int]]:
         """Text number, item, similarity, first word and words of each item's best window in each text."""
         words, offsets = _words(texts)
+        count = np.diff(offsets)
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
         for width in self.known:
             shingles = _shingles(words, width)
@@ -114,19 +115,24 @@ class BenchmarkIndex:
                 continue
             for size in (s for s in self.by_size if self.width(s) == width):
                 each = size - width + 1
-                enough = np.flatnonzero(sums[each:] - sums[:-each] >= self.similarity * each - 1e-9)
+                least = self.similarity * each - 1e-9
+                enough = np.flatnonzero(sums[each:] - sums[:-each] >= least)
                 text = np.searchsorted(offsets, enough, side="right") - 1
                 inside = enough + size <= offsets[text + 1]
-                for start, i in zip(enough[inside].tolist(), text[inside].tolist(), strict=True):
-                    own = shingles[start : start + each]
+                short = np.flatnonzero((count >= width) & (count < size))
+                short = short[sums[offsets[short + 1] - width + 1] - sums[offsets[short]] >= least]
+                starts, found = np.concatenate([enough[inside], offsets[short]]), np.concatenate([text[inside], short])
+                for start, i in zip(starts.tolist(), found.tolist(), strict=True):
+                    length = min(size, int(count[i]))
+                    own = shingles[start : start + length - width + 1]
                     window = None
                     for k in self.near(size, fingerprint(own)):
                         window = window or Counter(own.tolist())
                         alike = (window & self.shingles[k]).total() / (window | self.shingles[k]).total()
                         if alike >= self.similarity and (alike, -start) > best.get((i, k), (0, 0))[:2]:
-                            best[i, k] = alike, -start, size
-        for (i, k), (alike, start, size) in sorted(best.items()):
-            yield i, self.ids[k], alike, -start - int(offsets[i]), size
+                            best[i, k] = alike, -start, length
+        for (i, k), (alike, start, length) in sorted(best.items()):
+            yield i, self.ids[k], alike, -start - int(offsets[i]), length
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -135,7 +141,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: f
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
     ``text``; other columns are ignored.  Returns one row for each document row
     and item found in it: the best window's ``similarity``, its ``first_word``
-    (from 0) and number of ``words``; of equally good windows, the first.
+    (from 0) and number of ``words``; of equally good windows, the first.  A text of
+    fewer words than the item is compared as a whole.
 
     Words ignore case and ASCII punctuation.  Items of fewer than SHINGLE_WORDS
     words are one shingle and so match exactly or not at all.  Null texts, texts
