@@ -1,9 +1,10 @@
 """Secrets in texts, told apart by how many owners share them.
 
 Patterns find candidates in each text.  The hashes of their values are counted
-over the whole corpus by distinct repositories and owners.  A value that several
-owners have is an example that people copy; one that a single owner has looks
-live.  Strings that merely look random are reported only if they look live.
+over the distinct texts of the corpus by repositories and owners.  A value that
+many of both have is an example that people copy; any other looks live, also one
+that a few texts quote.  Strings that merely look random are reported only if they
+look live.
 
 Everything runs on DataFrame functions.
 """
@@ -24,6 +25,10 @@ HEX = "[0-9a-f]{16,}"
 RANDOM = "[A-Za-z0-9+/_-]{20,}"
 KINDS = ["assign", "access", "hex", "random"]
 
+#: Values in more repositories and with more owners than these are widely copied examples.
+LIVE_REPOSITORIES = 9
+LIVE_OWNERS = 4
+
 SPAN = "struct<start:int,rank:int,kind:string,end:int,value:bigint>"
 MASK = "<secret>"
 
@@ -64,14 +69,16 @@ def find_secrets(
     repository_column: str = "doc_id",
     owner_column: str = "source",
     keep: tuple[str, ...] = ("doc_id",),
-    live_owners: int = 1,
+    live_owners: int = LIVE_OWNERS,
+    live_repositories: int = LIVE_REPOSITORIES,
 ) -> DataFrame:
     """The ``keep`` columns of each row and ``secrets``, its spans in order of start, then kind.
 
     Each span has ``kind``, ``start``, ``end`` (exclusive, in characters),
     ``repositories`` and ``owners`` (how many have the value anywhere in ``docs``)
-    and ``live`` (at most ``live_owners`` do).  Spans of kind ``random`` are there
-    only if live and if they overlap no other span.
+    and ``live`` (unless more than ``live_owners`` and more than ``live_repositories``
+    do).  Exact copies of a text count once, for the first of their owners.  Spans of
+    kind ``random`` are there only if live and if they overlap no other span.
 
     A null or empty text has no spans.  Rows without an owner, or without a
     repository, count as one more owner or repository.  Repeated rows each get
@@ -83,19 +90,21 @@ def find_secrets(
         F.struct(*keep).alias("kept"),
         F.col(repository_column).cast("string").alias("repository"),
         F.col(owner_column).cast("string").alias("owner"),
+        F.xxhash64(text).alias("copy"),
         base.alias("base"),
         _spans(text, "random", RANDOM).alias("random"),
     )
     apart = F.filter("random", lambda r: ~F.exists("base", lambda b: (b["start"] < r["end"]) & (b["end"] > r["start"])))
-    found = found.select("kept", "repository", "owner", F.concat("base", apart).alias("spans"))
+    found = found.select("kept", "repository", "owner", "copy", F.concat("base", apart).alias("spans"))
     found = materialize(found.withColumn("row", F.monotonically_increasing_id()), "secrets")
 
-    spans = found.select("row", "repository", "owner", F.explode("spans").alias("span"))
-    values = spans.select(F.col("span.value").alias("value"), "owner", "repository").distinct()
+    spans = found.select("row", "repository", "owner", "copy", F.explode("spans").alias("span"))
+    texts = spans.groupBy(F.col("span.value").alias("value"), "copy").agg(F.min(F.struct("owner", "repository")).alias("first"))
+    values = texts.select("value", "first.*").distinct()
     owners = values.groupBy("value", "owner").agg(F.count("*").alias("repositories"))
     shared = owners.groupBy("value").agg(F.sum("repositories").alias("repositories"), F.count("*").alias("owners"))
 
-    judged = spans.select("row", "span.*").join(shared, "value").withColumn("live", F.col("owners") <= live_owners)
+    judged = spans.select("row", "span.*").join(shared, "value").withColumn("live", (F.col("owners") <= live_owners) | (F.col("repositories") <= live_repositories))
     judged = judged.where("kind <> 'random' or live")
     each = F.struct("start", "rank", "kind", "end", "repositories", "owners", "live")
     judged = judged.groupBy("row").agg(F.sort_array(F.collect_list(each)).alias("secrets"))
