@@ -21,8 +21,15 @@ ASSIGN_LENGTH = 12
 #: An access key of 18 characters or more, and a hexadecimal run of 16 or more.
 ACCESS = "AKIA[A-Z0-9]{14,}"
 HEX = "[0-9a-f]{16,}"
-#: A random-looking string: long, with letters and digits.
-RANDOM = "[A-Za-z0-9+/_-]{20,}"
+#: Runs that may be random strings: whole ones, those between slashes, and those of letters and digits only.
+RANDOM = ["[A-Za-z0-9+/_-]{20,}", "[A-Za-z0-9+_-]{20,}", "[A-Za-z0-9]{20,}"]
+SEPARATOR = "[+/_-]"
+#: A plain word between separators, as in paths, slugs and file names.
+WORD_APART = "(?:^|[+/_-])(?:[A-Z]?[a-z]{3,}|[A-Z]{3,})(?:[+/_-]|$)"
+#: Where letters meet digits, or a capital follows a small letter without starting a word.
+JOIN = "(?<=[a-z])(?=[A-Z](?![a-z]{2}))|(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])"
+#: A random string has at least one join, beyond its separators, in so many characters.
+JOIN_EVERY = 7
 KINDS = ["assign", "access", "hex", "random"]
 
 #: Values in more repositories and with more owners than these are widely copied examples.
@@ -33,6 +40,12 @@ SPAN = "struct<start:int,rank:int,kind:string,end:int,value:bigint>"
 MASK = "<secret>"
 
 
+def _looks_random(value: Column) -> Column:
+    """Whether kinds of characters mix throughout, unlike in words, names and paths."""
+    joins = F.regexp_count(value, F.lit(JOIN)) - F.regexp_count(value, F.lit(SEPARATOR))
+    return value.rlike("[0-9]") & ~value.rlike(WORD_APART) & (joins * JOIN_EVERY >= F.length(value))
+
+
 def _spans(text: Column, kind: str, pattern: str, group: int = 0) -> Column:
     """All leftmost, non-overlapping matches with their places, counted in characters.
 
@@ -56,7 +69,7 @@ def _spans(text: Column, kind: str, pattern: str, group: int = 0) -> Column:
         )
         keep = F.length(part["value"]) >= ASSIGN_LENGTH if kind == "assign" else F.lit(True)
         if kind == "random":
-            keep = part["value"].rlike("[0-9]") & part["value"].rlike("[A-Za-z]")
+            keep = _looks_random(part["value"])
         return F.struct(end.alias("at"), F.when(keep, F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
 
     found = F.aggregate(parts, start, add, lambda state: state["found"])
@@ -91,11 +104,12 @@ def find_secrets(
         F.col(repository_column).cast("string").alias("repository"),
         F.col(owner_column).cast("string").alias("owner"),
         F.xxhash64(text).alias("copy"),
-        base.alias("base"),
-        _spans(text, "random", RANDOM).alias("random"),
+        base.alias("spans"),
+        *[_spans(text, "random", pattern).alias(f"random{k}") for k, pattern in enumerate(RANDOM)],
     )
-    apart = F.filter("random", lambda r: ~F.exists("base", lambda b: (b["start"] < r["end"]) & (b["end"] > r["start"])))
-    found = found.select("kept", "repository", "owner", "copy", F.concat("base", apart).alias("spans"))
+    for k in range(len(RANDOM)):
+        apart = F.filter(f"random{k}", lambda r: ~F.exists("spans", lambda b: (b["start"] < r["end"]) & (b["end"] > r["start"])))
+        found = found.withColumn("spans", F.concat("spans", apart)).drop(f"random{k}")
     found = materialize(found.withColumn("row", F.monotonically_increasing_id()), "secrets")
 
     spans = found.select("row", "repository", "owner", "copy", F.explode("spans").alias("span"))
