@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from holdfast.sources.tables import read_table
 
+#: A quote delimits a value only right after an equals sign, and only if it closes; elsewhere it is a plain character.
+ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+))?"""
 #: A comment, a declaration, a tag with its attributes, or text.  Unclosed markup runs to the end.
-TOKENS = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)|[^<]+|<""", re.S)
-ATTRIBUTES = re.compile(r"""([^\s=/"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+)))?""")
+TOKENS = re.compile(rf"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[\s/]++|{ATTRIBUTE})*+)(?:>|\Z)|[^<]+|<""", re.S)
+ATTRIBUTES = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>"'][^\s>]*+)))?""")
 HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 #: White space that HTML collapses; a no-break space stays.
 SPACES = re.compile(r"[ \t\n\f\r]+")

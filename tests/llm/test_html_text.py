@@ -19,6 +19,9 @@ from holdfast.llm.html_text import page_text, visible_text
         ("<pre>  a\n   b</pre>", "  a\n   b"),
         ("<p>a<div>b</div></p>c", "a\n\nb\nc"),
         ("<a href='x>y'>link</a><img src=a><p", "link"),
+        ("<p title=it's>One</p><p>don't stop</p>", "One\n\ndon't stop"),
+        ("""<a href="x"">One</a> says "two" <b 'c>three</b> isn't""", 'One says "two" three isn\'t'),
+        ("""<i title = 'a>b' hidden>no</i><i title="a>b"hidden>no</i><i title=">yes</i>""", "yes"),
         ("", ""),
         ("<script>never closed", ""),
     ],
