@@ -20,9 +20,6 @@ from holdfast.session import materialize
 from holdfast.sources.tables import read_table
 
 LONGEST_GRAM = 4
-#: Largest number of words, and of n-grams of one length, that the model keeps: the most frequent.
-#: Rarer words are scored by their n-grams, like unseen ones.
-MODEL_WORDS = 200_000
 CHARACTERS_AT_ONCE = 1 << 20
 UNDETERMINED = "und"
 COUNTS = "lang string, level int, feature long, count long"
@@ -163,10 +160,12 @@ class LanguageModel:
         return out
 
 
-def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang", model_words: int = MODEL_WORDS) -> LanguageModel:
-    """Count words and n-grams of all texts with a language, and keep the most frequent of each level.
+def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
+    """Count words and n-grams of all texts with a language.
 
-    Rows with a null text or language teach nothing.
+    Rows with a null text or language teach nothing.  The model keeps every word
+    and n-gram, so that rare words of small languages count too; it takes 8 bytes
+    for each, and 4 more for each language, on the driver and in every worker.
     """
     known = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
     counts = materialize(known.mapInArrow(_count, COUNTS).groupBy("level", "feature", "lang").agg(F.sum("count").alias("count")), "language-counts")
@@ -175,14 +174,18 @@ def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang"
     features, scores = [], []
     for level in range(LONGEST_GRAM + 1):
         size = np.array([sum(r["count"] for r in totals if (r.level, r.lang) == (level, name)) for name in languages])
+        if not languages:
+            features.append(np.zeros(0, np.int64))
+            scores.append(np.zeros((0, 0), np.float32))
+            continue
         table = counts.where(F.col("level") == level).groupBy("feature")
-        table = table.agg(F.sum("count").alias("all"), *[F.sum(F.when(F.col("lang") == name, F.col("count"))).alias(f"n{k}") for k, name in enumerate(languages)])
-        table = table.orderBy(F.desc("all"), "feature").limit(model_words).fillna(0).toArrow()
+        table = table.agg(*[F.sum(F.when(F.col("lang") == name, F.col("count"))).alias(f"n{k}") for k, name in enumerate(languages)])
+        table = table.fillna(0).toArrow()
         found = table["feature"].to_numpy()
         order = np.argsort(found)
-        own = np.stack([table[f"n{k}"].to_numpy() for k in range(len(languages))], axis=1) if languages else np.zeros((0, 0))
+        own = np.stack([table[f"n{k}"].to_numpy() for k in range(len(languages))], axis=1)
         features.append(found[order])
-        scores.append(np.log((own[order] + 0.5) / (size + 0.5 * len(found) + 1)))
+        scores.append(np.log((own[order] + 0.5) / (size + 0.5 * len(found) + 1)).astype(np.float32))
     return LanguageModel(languages, tuple(features), tuple(scores))
 
 

@@ -1,3 +1,5 @@
+from itertools import islice, product
+
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -31,3 +33,10 @@ def test_nothing_to_learn_from(spark):
     model = train_language_model(empty)
     got = spark.createDataFrame([("a b",)], "text string").select(predict_language(model, spark, F.col("text")).alias("f")).first()
     assert got.f.lang == "und" and got.f.score == 0
+
+
+def test_rare_words_stay_known_beside_a_large_language(spark):
+    many = ["".join(w) for w in islice(product("abcdefghijklmnopqrstuvwxyz", repeat=4), 250_000)]
+    rows = [(" ".join(many), "large"), (" ".join(many), "large"), ("zzzzz", "small")]
+    model = train_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    assert len(model.features[0]) == len(many) + 1
