@@ -6,6 +6,7 @@ never fall back to a machine-local temporary directory.
 """
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,10 +33,21 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _delete_at_exit(spark: SparkSession, path: str) -> None:
-    """Have the file system remove a folder of this run when the application ends."""
+def _folder(spark: SparkSession, path: str) -> tuple:
+    """A folder of this run and its file system."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def materialize_for_now(df: DataFrame, name: str, partition_by: str | None = None) -> tuple[DataFrame, Callable[[], None]]:
+    """``materialize``, and a function that deletes the copy as soon as nothing reads it any more."""
+    spark = df.sparkSession
+    path = work_folder(spark, name)
+    writer = df.write if partition_by is None else df.write.partitionBy(partition_by)
+    writer.parquet(path)
+    folder, files = _folder(spark, path)
+    files.deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path), lambda: files.delete(folder, True)
 
 
 def materialize(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
@@ -47,8 +59,4 @@ def materialize(df: DataFrame, name: str, partition_by: str | None = None) -> Da
     that column later reads only the matching folders.  The copy is deleted when
     the application ends.
     """
-    path = work_folder(df.sparkSession, name)
-    writer = df.write if partition_by is None else df.write.partitionBy(partition_by)
-    writer.parquet(path)
-    _delete_at_exit(df.sparkSession, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return materialize_for_now(df, name, partition_by)[0]
