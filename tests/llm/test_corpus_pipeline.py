@@ -2,7 +2,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from folders import data_dir
 from corpus_pipeline import STAGES, run
 from holdfast.llm.byte_bpe import decode_tokens, default_vocabulary
 from holdfast.sources.tables import read_table

@@ -2,7 +2,7 @@ from itertools import islice, product
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from folders import data_dir
 from holdfast.llm.language import identify_languages, predict_language, train_language_model
 from holdfast.sources.tables import read_table
 

@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from folders import data_dir
 from holdfast.llm.quality import fit_network, pool, quality_score, score_quality, train_quality_model
 from holdfast.sources.tables import read_table
 
