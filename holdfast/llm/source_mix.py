@@ -122,7 +122,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     an empty result.  The same documents give the same mix at every run.
     """
     lot = F.xxhash64(F.lit(seed), "doc_id")
-    rows = docs.select("doc_id", F.col("source").isNull().alias("none"), "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"), lot.alias("lot"))
+    # Sorting samples its input first, so the sizes are stored to count words once only.
+    rows = materialize(docs.select("doc_id", "source", "size"), "sizes").select("doc_id", F.col("source").isNull().alias("none"), "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"), lot.alias("lot"))
     rows = number_by(rows, "none", "source", "size", "lot", "doc_id")
     lengths = rows.groupBy("none", "source", "size").agg(F.count("*").alias("documents"), F.min("number").alias("first"))
     lengths = materialize(lengths, "lengths")
