@@ -8,7 +8,10 @@ snapshot unless their sale was released (default policy ``keep_all``) or,
 under ``latest``, unless the sale appears in the day's landing at all.
 
 Nothing is deduplicated: repeated landing rows and repeated held rows stay
-repeated, as the daily files do.
+repeated, as the daily files do.  An incomplete row of a sale thus repeats every
+row the sale has on hold, and a sale that comes back incomplete day after day
+doubles its held rows each time.  So equal rows are kept once, with their number in
+a column ``copies``; ``expand`` gives them one by one.
 """
 
 from dataclasses import dataclass
@@ -25,6 +28,11 @@ POLICIES = (KEEP_ALL, LATEST)
 # Flag set on pairs that matched a held row.
 FROM_HOLD = "_from_hold"
 
+# How many equal rows a row stands for.
+COPIES = "copies"
+# Numbers of copies stop here, after 62 incomplete returns of one sale; no table could hold the rows.
+MOST_COPIES = 1 << 62
+
 
 def check_policy(policy: str) -> str:
     if policy not in POLICIES:
@@ -42,17 +50,44 @@ def hold_reason() -> Column:
     return F.when(F.col("quantity_sold").isNull(), F.lit(QTY_MISSING)).otherwise(F.lit(VENDOR_MISSING))
 
 
+def counted(rows: DataFrame) -> DataFrame:
+    """The rows with their ``copies``, one each if they are not counted yet."""
+    return rows if COPIES in rows.columns else rows.withColumn(COPIES, F.lit(1).cast("long"))
+
+
+def expand(rows: DataFrame) -> DataFrame:
+    """Each row as often as its ``copies`` say, without that column; others as they are."""
+    if COPIES not in rows.columns:
+        return rows
+    names = [c for c in rows.columns if c != COPIES]
+    times = F.array_repeat(F.lit(True), F.coalesce(COPIES, F.lit(1)).cast("int"))
+    return rows.select(*names, F.explode(times).alias(COPIES)).select(*names)
+
+
+def total_copies() -> Column:
+    """The rows of a group, copies included."""
+    return F.coalesce(F.try_sum(COPIES), F.lit(MOST_COPIES)).cast("long")
+
+
 def pair_with_hold(landing: DataFrame, hold: DataFrame) -> DataFrame:
     """Left-join landing rows to held rows of the same sale and backfill the two fields.
 
-    Output: the landing columns (backfilled) plus ``_from_hold``.  Rows with a
-    null sale id never match; they skip the join entirely, so they cannot pile
+    Only the quantity and vendor of a held row matter here, so the held rows of a
+    sale are first counted by these two.
+
+    Output: the landing columns (backfilled) plus ``_from_hold`` and ``copies``.  Rows
+    with a null sale id never match; they skip the join entirely, so they cannot pile
     up in the one shuffle partition that null keys hash to.
     """
-    held = hold.where(F.col("sale_id").isNotNull()).select(
-        F.col("sale_id").alias("_held_sale_id"),
-        F.col("quantity_sold").alias("_held_qty"),
-        F.col("vendor_id").alias("_held_vendor"),
+    held = (
+        counted(hold)
+        .where(F.col("sale_id").isNotNull())
+        .groupBy(
+            F.col("sale_id").alias("_held_sale_id"),
+            F.col("quantity_sold").alias("_held_qty"),
+            F.col("vendor_id").alias("_held_vendor"),
+        )
+        .agg(F.least(total_copies(), F.lit(MOST_COPIES)).alias(COPIES))
     )
     keyed = landing.where(F.col("sale_id").isNotNull())
     joined = keyed.join(held, F.col("sale_id") == F.col("_held_sale_id"), "left")
@@ -63,9 +98,10 @@ def pair_with_hold(landing: DataFrame, hold: DataFrame) -> DataFrame:
     paired = joined.select(
         *[backfilled[c].alias(c) if c in backfilled else F.col(c) for c in landing.columns],
         F.col("_held_sale_id").isNotNull().alias(FROM_HOLD),
+        F.coalesce(COPIES, F.lit(1)).cast("long").alias(COPIES),
     )
     alone = landing.where(F.col("sale_id").isNull()).withColumn(FROM_HOLD, F.lit(False))
-    return paired.unionByName(alone)
+    return paired.unionByName(counted(alone))
 
 
 def released_sales(valid_pairs: DataFrame) -> DataFrame:
@@ -97,16 +133,25 @@ def carry_forward(
 
 @dataclass(frozen=True)
 class DayRefinement:
-    """The outputs of refining one batch day."""
+    """The outputs of refining one batch day, equal rows counted in ``copies``."""
 
-    valid: DataFrame  # landing layout (+ extra columns of the landing rows)
+    counted_valid: DataFrame  # landing layout (+ extra columns of the landing rows)
     new_hold: DataFrame  # incomplete pairs, hold layout (+ extras)
     carried: DataFrame  # previous-hold rows kept, hold layout
     released: DataFrame  # sale_id
 
+    @property
+    def valid(self) -> DataFrame:
+        """The day's complete sales, one row each."""
+        return expand(self.counted_valid)
+
+    def counted_hold(self) -> DataFrame:
+        """The day's hold snapshot in the hold layout, with ``copies``."""
+        return self.new_hold.select(*HOLD_COLUMNS, COPIES).unionByName(self.carried.select(*HOLD_COLUMNS, COPIES))
+
     def hold(self) -> DataFrame:
-        """The day's hold snapshot in the hold layout."""
-        return self.new_hold.select(*HOLD_COLUMNS).unionByName(self.carried.select(*HOLD_COLUMNS))
+        """The day's hold snapshot in the hold layout, one row each."""
+        return expand(self.counted_hold())
 
     def zones(self) -> DataFrame:
         """Valid and hold rows together, tagged by ``zone``."""
@@ -122,13 +167,14 @@ class DayRefinement:
 def refine_day(landing: DataFrame, previous_hold: DataFrame, policy: str = KEEP_ALL) -> DayRefinement:
     """Refine one day's cleaned landing rows against the previous cleaned hold snapshot."""
     check_policy(policy)
-    pairs = pair_with_hold(landing, previous_hold.select(*HOLD_COLUMNS))
+    previous_hold = counted(previous_hold).select(*HOLD_COLUMNS, COPIES)
+    pairs = pair_with_hold(landing, previous_hold)
     valid = pairs.where(is_complete())
     incomplete = pairs.where(~is_complete())
     released = released_sales(valid)
     return DayRefinement(
-        valid=valid.drop(FROM_HOLD),
+        counted_valid=valid.drop(FROM_HOLD),
         new_hold=new_hold_rows(incomplete).drop(FROM_HOLD),
-        carried=carry_forward(previous_hold.select(*HOLD_COLUMNS), landing, released, policy),
+        carried=carry_forward(previous_hold, landing, released, policy),
         released=released,
     )

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators import enrich
-from holdfast.operators.refine import KEEP_ALL, LATEST, DayRefinement, refine_day
+from holdfast.operators.refine import COPIES, KEEP_ALL, LATEST, DayRefinement, counted, refine_day
 from holdfast.plans.pipeline import priced_zone
 from holdfast.plans.replay import replay
 from holdfast.schemas import (
@@ -58,8 +58,8 @@ def refine_and_store(
 ) -> DayRefinement:
     """Refine one day and write its valid zone, then its hold snapshot."""
     result = refine_day(landing_day, previous_hold, policy)
-    store.write_day(zones.VALID, day, result.valid)
-    store.write_day(zones.HOLD, day, result.hold())
+    store.write_day(zones.VALID, day, result.counted_valid)
+    store.write_day(zones.HOLD, day, result.counted_hold())
     return result
 
 
@@ -79,15 +79,15 @@ def run_day(
     """
     store.reopen_from(zones.HOLD, day)
     result = refine_day(landing_day, previous_hold, policy)
-    store.write_day(zones.VALID, day, result.valid)
-    valid = store.read_day(zones.VALID, day)
+    store.write_day(zones.VALID, day, result.counted_valid)
+    valid = store.read_day(zones.VALID, day, copies=True)
     store.write_day(zones.PRICED, day, priced_zone(valid, dims))
-    priced = store.read_day(zones.PRICED, day)
+    priced = store.read_day(zones.PRICED, day, copies=True)
     store.write_day(zones.USD, day, usd_from_priced(priced, dims))
     store.write_day(zones.REJECTS, day, rejects(valid, dims))
     if stop_before_hold:
         return
-    store.write_day(zones.HOLD, day, result.hold())
+    store.write_day(zones.HOLD, day, result.counted_hold())
 
 
 def _days(first: dt.date, last: dt.date) -> list[dt.date]:
@@ -127,7 +127,7 @@ def run_days(
         raise ValueError("no opening hold: pass one, or request an empty opening hold")
     spark = store.spark
     opening = (
-        opening_hold.select(*HOLD_COLUMNS)
+        counted(opening_hold).select(*HOLD_COLUMNS, COPIES)
         if opening_hold is not None
         else spark.createDataFrame([], HOLD_SCHEMA)
     )
@@ -141,7 +141,7 @@ def run_days(
             before = day - dt.timedelta(days=1)
             if not store.has_day(zones.HOLD, before):
                 raise FileNotFoundError(f"hold snapshot of {before} is missing")
-            previous = store.read_day(zones.HOLD, before).select(*HOLD_COLUMNS)
+            previous = store.read_day(zones.HOLD, before, copies=True).select(*HOLD_COLUMNS, COPIES)
         landing_day = landing.where(F.col("batch_date") == F.lit(day).cast("date"))
         run_day(store, landing_day, previous, dims, day, policy)
     return store
@@ -169,21 +169,19 @@ def run_range(
     spark = store.spark
     store.reopen_from(zones.HOLD, first)
     opening = (
-        opening_hold.select(*HOLD_COLUMNS)
+        counted(opening_hold).select(*HOLD_COLUMNS, COPIES)
         if opening_hold is not None
         else spark.createDataFrame([], HOLD_SCHEMA)
     )
     result = replay(landing, opening, first, last, policy)
     days = _days(first, last)
-    valid = result.valid
-    store.write_days(zones.VALID, valid, days)
-    priced = priced_zone(store.read_zone(zones.VALID).where(_in_range(first, last)), dims)
-    store.write_days(zones.PRICED, priced, days)
-    usd = usd_from_priced(store.read_zone(zones.PRICED).where(_in_range(first, last)), dims)
+    store.write_days(zones.VALID, result.counted_valid, days)
+    valid = store.read_zone(zones.VALID, copies=True).where(_in_range(first, last))
+    store.write_days(zones.PRICED, priced_zone(valid, dims), days)
+    usd = usd_from_priced(store.read_zone(zones.PRICED, copies=True).where(_in_range(first, last)), dims)
     store.write_days(zones.USD, usd, days)
-    valid_days = store.read_zone(zones.VALID).where(_in_range(first, last))
-    store.write_days(zones.REJECTS, rejects(valid_days, dims), days)
-    store.write_days(zones.HOLD, result.snapshots(), days)
+    store.write_days(zones.REJECTS, rejects(valid, dims), days)
+    store.write_days(zones.HOLD, result.counted_snapshots(), days)
     return store
 
 
@@ -199,7 +197,7 @@ def rerun_from(
     before = start - dt.timedelta(days=1)
     if not store.has_day(zones.HOLD, before):
         raise FileNotFoundError(f"hold snapshot of {before} is missing")
-    previous = store.read_day(zones.HOLD, before).select(*HOLD_COLUMNS)
+    previous = store.read_day(zones.HOLD, before, copies=True).select(*HOLD_COLUMNS, COPIES)
     return run_range(store, landing, previous, dims, start, last, policy)
 
 

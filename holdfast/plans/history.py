@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.operators.enrich import drop_reasons
-from holdfast.operators.refine import KEEP_ALL, LATEST
+from holdfast.operators.refine import COPIES, KEEP_ALL, LATEST, counted, total_copies
 from holdfast.operators.report import latest_per_sale, upsert_latest
 from holdfast.plans.daily import run_range, stored_report
 from holdfast.plans.pipeline import full_replay, replay_report, report_rows
@@ -49,27 +49,27 @@ def _store_days(result: Replay, zone: str, rows: DataFrame, root: str | None) ->
     store = ZoneStore(spark, root or work_folder(spark, zone))
     count = (result.last_day - result.first_day).days + 1
     store.write_days(zone, rows, [result.first_day + dt.timedelta(days=k) for k in range(count)])
-    return store.read_zone(zone, rows.schema).select(rows.columns)
+    return store.read_zone(zone, rows.schema).select([c for c in rows.columns if c != COPIES])
 
 
 def final_hold_after_replay(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The hold snapshot left after the last batch day, stored as the next day's opening hold."""
     result, _, _ = full_replay(spark, folder)
     store = ZoneStore(spark, root or work_folder(spark, zones.HOLD))
-    store.write_day(zones.HOLD, result.last_day, result.final_hold())
+    store.write_day(zones.HOLD, result.last_day, result.counted_snapshot(result.last_day))
     return store.read_day(zones.HOLD, result.last_day).select(*HOLD_COLUMNS)
 
 
 def valid_sales_by_day(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Every day's valid zone: complete sales after hold release, with batch_date."""
     result, _, _ = full_replay(spark, folder, whole_hold=False)
-    return _store_days(result, zones.VALID, result.valid.select(*LANDING_COLUMNS, "batch_date"), root)
+    return _store_days(result, zones.VALID, result.counted_valid.select(*LANDING_COLUMNS, COPIES, "batch_date"), root)
 
 
 def hold_snapshots_by_day(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Every day's hold snapshot, with batch_date."""
     result, _, _ = full_replay(spark, folder)
-    return _store_days(result, zones.HOLD, result.snapshots().select(*HOLD_COLUMNS, "batch_date"), root)
+    return _store_days(result, zones.HOLD, result.counted_snapshots(), root)
 
 
 def released_sales_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,10 +85,10 @@ def refine_counts(result: Replay) -> DataFrame:
     """Per-day refinement counts of a replay; days without landing included."""
 
     def per_day(df: DataFrame, name: str, day: str = "batch_date") -> DataFrame:
-        return df.groupBy(F.col(day).alias("batch_date")).agg(F.count(F.lit(1)).alias(name))
+        return counted(df).groupBy(F.col(day).alias("batch_date")).agg(total_copies().alias(name))
 
     landing = per_day(result.landing, "landing_rows")
-    valid = per_day(result.valid, "valid_rows")
+    valid = per_day(result.counted_valid, "valid_rows")
     new_hold = per_day(result.new_hold(), "new_hold_rows")
     hold, carried, pairs = result.snapshot_sizes(), result.carried_sizes(), result.pair_counts()
     released = result.releases.groupBy("batch_date").agg(F.count(F.lit(1)).alias("released_sales"))
@@ -123,9 +123,9 @@ def daily_refine_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def hold_backlog_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per day and hold reason: held rows, distinct held sales and rows without a sale id."""
     result, _, _ = full_replay(spark, folder)
-    no_id = F.col("sale_id").isNull().cast("long")
+    no_id = F.when(F.col("sale_id").isNull(), F.col(COPIES)).otherwise(0)
     rows = result.held_spans().select(
-        "hold_reason", "since", "until", F.lit(1).alias("held_rows"), F.lit(0).alias("held_sales"), no_id.alias("null_id_rows")
+        "hold_reason", "since", "until", F.col(COPIES).alias("held_rows"), F.lit(0).alias("held_sales"), no_id.alias("null_id_rows")
     )
     sales = hold_runs(result, "sale_id", "hold_reason").select(
         "hold_reason", F.greatest("run_start", F.lit(result.first_day).cast("date")).alias("since"),
@@ -183,9 +183,9 @@ def _aging(result: Replay) -> DataFrame:
     last = F.lit(result.last_day).cast("date")
     after_last = F.lit(result.last_day + dt.timedelta(days=1)).cast("date")
     runs = hold_runs(result).where(F.col("run_end") == after_last)
-    final = result.final_hold().where(F.col("sale_id").isNotNull())
+    final = result.counted_snapshot(result.last_day).where(F.col("sale_id").isNotNull())
     per_sale = final.groupBy("sale_id").agg(
-        F.count(F.lit(1)).alias("held_rows"),
+        total_copies().alias("held_rows"),
         F.max(F.when(F.col("hold_reason") == QTY_MISSING, 1).otherwise(0)).alias("_qty"),
     )
     return per_sale.join(runs.select("sale_id", F.col("run_start").alias("first_held")), "sale_id").select(

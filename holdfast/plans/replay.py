@@ -26,6 +26,10 @@ first day it was no longer in the snapshot (``died``, null while still held).
 Any day's snapshot, release list or reconciliation follows from that history,
 and the result equals running the days one at a time (checked by tests against
 ``plans.daily``).
+
+Equal rows are kept once with their number in ``copies``, since a sale that comes
+back incomplete repeats all its held rows.  So a sale has no more rows here than it
+has in the landing, for each different quantity and vendor it was held with.
 """
 
 import datetime as dt
@@ -35,12 +39,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.operators.refine import (
+    COPIES,
     FROM_HOLD,
     KEEP_ALL,
+    MOST_COPIES,
     check_policy,
+    counted,
+    expand,
     hold_reason,
     is_complete,
     pair_with_hold,
+    total_copies,
 )
 from holdfast.schemas import HOLD_COLUMNS, LANDING_COLUMNS
 from holdfast.session import checkpoint_root, materialize
@@ -52,7 +61,7 @@ NEXT_DAY = "_next_day"
 UNPAIRED = 0
 EXTRA = ["batch_date", "store_id", "line_no"]
 # Columns of the per-step state table: a hold or landing row plus bookkeeping.
-STATE_COLUMNS = HOLD_COLUMNS + EXTRA + ["born", "died", "kind", "released"]
+STATE_COLUMNS = HOLD_COLUMNS + EXTRA + [COPIES, "born", "died", "kind", "released"]
 
 
 def _day_lit(day: dt.date):
@@ -63,27 +72,32 @@ def _day_lit(day: dt.date):
 class Replay:
     """Result of replaying ``first_day`` .. ``last_day``.
 
-    valid    every valid row of every day: landing layout + batch_date, store_id, line_no
-    history  every hold row instance: hold layout + born, died (exclusive; null = still held)
-    releases one row per (batch_date, sale_id) released, with the held rows it had
-    landing  the cleaned landing rows of the replayed days
+    counted_valid  every valid row of every day: landing layout + batch_date, store_id, line_no, copies
+    history   every hold row instance: hold layout + copies, born, died (exclusive; null = still held)
+    releases  one row per (batch_date, sale_id) released, with the held rows it had
+    landing   the cleaned landing rows of the replayed days
     """
 
     first_day: dt.date
     last_day: dt.date
     policy: str
-    valid: DataFrame
+    counted_valid: DataFrame
     history: DataFrame
     releases: DataFrame
     landing: DataFrame
 
+    @property
+    def valid(self) -> DataFrame:
+        """Every valid row of every day, one by one."""
+        return expand(self.counted_valid)
+
     @property
     def opening_day(self) -> dt.date:
         return self.first_day - dt.timedelta(days=1)
 
     def days(self) -> DataFrame:
         """One row per batch day of the replay (``batch_date``)."""
-        spark = self.valid.sparkSession
+        spark = self.history.sparkSession
         n = (self.last_day - self.first_day).days
         return spark.range(0, n + 1).select(
             F.date_add(_day_lit(self.first_day), F.col("id").cast("int")).alias("batch_date")
@@ -91,13 +105,17 @@ class Replay:
 
     def snapshots(self) -> DataFrame:
         """Every day's hold snapshot: hold layout + batch_date."""
+        return expand(self.counted_snapshots())
+
+    def counted_snapshots(self) -> DataFrame:
+        """Every day's hold snapshot with ``copies``."""
         start = F.greatest(F.col("born"), _day_lit(self.first_day))
         end = F.least(
             F.coalesce(F.date_sub(F.col("died"), 1), _day_lit(self.last_day)), _day_lit(self.last_day)
         )
         alive = self.history.where(start <= end)
         return alive.select(
-            *HOLD_COLUMNS, F.explode(F.sequence(start, end, F.expr("INTERVAL 1 DAY"))).alias("batch_date")
+            *HOLD_COLUMNS, COPIES, F.explode(F.sequence(start, end, F.expr("INTERVAL 1 DAY"))).alias("batch_date")
         )
 
     def snapshot_sizes(self) -> DataFrame:
@@ -118,17 +136,17 @@ class Replay:
         first = _day_lit(self.first_day)
         counts_from = F.greatest(F.date_add("born", after), first)
         entered = self.history.groupBy(counts_from.alias("batch_date")).agg(
-            F.count(F.lit(1)).alias("_in")
+            _exact(COPIES).alias("_in")
         )
         left = (
             self.history.where(F.col("died").isNotNull())
             .groupBy(F.greatest(F.col("died"), first).alias("batch_date"))
-            .agg(F.count(F.lit(1)).alias("_out"))
+            .agg(_exact(COPIES).alias("_out"))
         )
         days = self.days().join(entered, "batch_date", "left").join(left, "batch_date", "left")
         change = F.coalesce(F.col("_in"), F.lit(0)) - F.coalesce(F.col("_out"), F.lit(0))
         running = Window.orderBy("batch_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return days.select("batch_date", F.sum(change).over(running).cast("long").alias(name))
+        return days.select("batch_date", _long(F.sum(change).over(running)).alias(name))
 
     def held_spans(self) -> DataFrame:
         """Hold rows with the days of the replay they were held: ``since`` to ``until`` (exclusive)."""
@@ -166,31 +184,45 @@ class Replay:
         Counted from the landing and the hold history, not from the refined rows.
         """
         rows = self.landing.groupBy("batch_date", "sale_id").agg(F.count(F.lit(1)).alias("_rows"))
-        held = self.history.where(F.col("sale_id").isNotNull()).select(F.col("sale_id").alias("_held"), "born", "died")
+        held = self.history.where(F.col("sale_id").isNotNull()).select(F.col("sale_id").alias("_held"), COPIES, "born", "died")
         before = (F.col("born") < F.col("batch_date")) & (F.col("died").isNull() | (F.col("died") >= F.col("batch_date")))
         matched = rows.join(held, (F.col("sale_id") == F.col("_held")) & before, "left")
         each = matched.groupBy("batch_date", "sale_id").agg(
-            (F.first("_rows") * F.greatest(F.lit(1), F.count("_held"))).alias("_pairs")
+            (F.first("_rows") * F.coalesce(_exact(COPIES), F.lit(1))).alias("_pairs")
         )
-        return each.groupBy("batch_date").agg(F.sum("_pairs").alias("pairs"))
+        return each.groupBy("batch_date").agg(_long(F.sum("_pairs")).alias("pairs"))
 
     def snapshot(self, day: dt.date) -> DataFrame:
         """The hold snapshot at the end of ``day`` (the opening hold for the day before the first)."""
+        return expand(self.counted_snapshot(day))
+
+    def counted_snapshot(self, day: dt.date) -> DataFrame:
+        """The hold snapshot at the end of ``day`` with ``copies``."""
         d = _day_lit(day)
         return self.history.where(
             (F.col("born") <= d) & (F.col("died").isNull() | (F.col("died") > d))
-        ).select(*HOLD_COLUMNS)
+        ).select(*HOLD_COLUMNS, COPIES)
 
     def final_hold(self) -> DataFrame:
         return self.snapshot(self.last_day)
 
     def new_hold(self) -> DataFrame:
-        """Hold rows created by each replayed day (hold layout + batch_date)."""
+        """Hold rows created by each replayed day (hold layout + copies, batch_date)."""
         return self.history.where(F.col("born") >= _day_lit(self.first_day)).select(
-            *HOLD_COLUMNS, F.col("born").alias("batch_date")
+            *HOLD_COLUMNS, COPIES, F.col("born").alias("batch_date")
         )
 
 
+def _exact(column: str):
+    """A sum of counts that cannot overflow."""
+    return F.sum(F.col(column).cast("decimal(20,0)"))
+
+
+def _long(total):
+    """An exact count as a long, which holds up to MOST_COPIES."""
+    return F.least(total, F.lit(MOST_COPIES)).cast("long")
+
+
 def replay(
     landing: DataFrame,
     opening_hold: DataFrame,
@@ -201,11 +233,10 @@ def replay(
 ) -> Replay:
     """Replay cleaned landing rows (with ``batch_date``) from a cleaned opening hold.
 
-    Each incomplete row of a sale repeats every row that the sale has on hold, so
-    the hold of a sale that comes back on many days without ever being completed,
-    such as the header lines of text dumps, grows exponentially.  Jobs that need
-    only valid rows and releases pass ``whole_hold=False``: sales whose rows never
-    carry a quantity, or never a vendor, then stay out of the pairing.  They can
+    The opening hold may have ``copies``.  A sale that comes back on many days takes a
+    step for each.  Jobs that need only valid rows and releases pass
+    ``whole_hold=False``: sales whose rows never carry a quantity, or never a vendor,
+    such as the header lines of text dumps, then stay out of the pairing.  They can
     yield neither valid rows nor releases, and ``history`` has each of their rows
     once, those of the opening hold to the end.
     """
@@ -219,7 +250,7 @@ def replay(
     landing = landing.select(*LANDING_COLUMNS, *EXTRA).where(
         F.col("batch_date").between(_day_lit(first_day), _day_lit(last_day))
     )
-    opening = opening_hold.select(*HOLD_COLUMNS)
+    opening = counted(opening_hold).select(*HOLD_COLUMNS, COPIES)
 
     # 1. Split off sales that never need the hold.
     touched = (
@@ -276,7 +307,7 @@ def replay(
     held = _as_state(
         opening.where(F.col("sale_id").isNotNull()), kind="held", born=_day_lit(opening_day)
     )
-    valid_parts = [direct_valid.select(*LANDING_COLUMNS, *EXTRA)]
+    valid_parts = [counted(direct_valid).select(*LANDING_COLUMNS, *EXTRA, COPIES)]
     history_parts = []
     if not whole_hold:
         unpaired = stateful.where(F.col(STEP) == UNPAIRED).withColumn("hold_reason", hold_reason())
@@ -287,12 +318,12 @@ def replay(
         out = materialize(
             _fold_step(stateful.where(F.col(STEP) == step).drop(STEP, NEXT_DAY), held, policy), f"replay-step{step}"
         )
-        valid_parts.append(out.where(F.col("kind") == "valid").select(*LANDING_COLUMNS, *EXTRA))
+        valid_parts.append(out.where(F.col("kind") == "valid").select(*LANDING_COLUMNS, *EXTRA, COPIES))
         history_parts.append(out.where(F.col("kind").isin("ended", "final")))
         release_parts.append(
             out.where((F.col("kind") == "ended") & F.col("released"))
             .groupBy(F.col("died").alias("batch_date"), "sale_id")
-            .agg(F.count(F.lit(1)).alias("held_rows"))
+            .agg(total_copies().alias("held_rows"))
         )
         held = out.where(F.col("kind") == "held").withColumn("released", F.lit(None).cast("boolean"))
     history_parts.append(held)
@@ -313,14 +344,14 @@ def replay(
         null_held = _expire_on_next_release(null_held, releases, first_day, last_day)
     history_parts.append(null_held)
 
-    history = _union([h.select(*HOLD_COLUMNS, "born", "died") for h in history_parts], spark, None)
+    history = _union([h.select(*HOLD_COLUMNS, COPIES, "born", "died") for h in history_parts], spark, None)
     valid = _union(valid_parts, spark, None)
     return Replay(first_day, last_day, policy, valid, history, releases, landing)
 
 
 def _as_state(df: DataFrame, kind: str, born, died=None) -> DataFrame:
     """Give hold rows the state layout."""
-    cols = []
+    df, cols = counted(df), []
     for c in STATE_COLUMNS:
         if c == "born":
             cols.append(born.alias("born"))
@@ -358,7 +389,7 @@ def _fold_step(day_rows: DataFrame, held: DataFrame, policy: str) -> DataFrame:
     held_now = held.join(active, "sale_id", "left")
     waiting = held_now.where(F.col("_day").isNotNull())
 
-    pairs = pair_with_hold(day_rows, waiting.select(*HOLD_COLUMNS))
+    pairs = pair_with_hold(day_rows, waiting.select(*HOLD_COLUMNS, COPIES))
     released = (
         pairs.where(is_complete() & F.col(FROM_HOLD))
         .groupBy("sale_id")
@@ -370,6 +401,7 @@ def _fold_step(day_rows: DataFrame, held: DataFrame, policy: str) -> DataFrame:
         *LANDING_COLUMNS,
         F.when(~complete, hold_reason()).alias("hold_reason"),
         *EXTRA,
+        COPIES,
         F.when(~complete, F.col("batch_date")).cast("date").alias("born"),
         F.lit(None).cast("date").alias("died"),
         F.when(complete, F.lit("valid")).otherwise(F.lit("held")).alias("kind"),
@@ -389,6 +421,7 @@ def _fold_step(day_rows: DataFrame, held: DataFrame, policy: str) -> DataFrame:
     held_rows = flagged.select(
         *HOLD_COLUMNS,
         *EXTRA,
+        COPIES,
         "born",
         F.when(F.col("_day").isNotNull() & leaves, F.col("_day")).cast("date").alias("died"),
         kind.alias("kind"),

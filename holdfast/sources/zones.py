@@ -9,6 +9,9 @@ empty (an empty DataFrame still writes a schema-only file and a ``_SUCCESS``
 marker), so a rerun can never leave rows of an earlier attempt behind.  A day
 counts as written once its ``_SUCCESS`` marker exists.  Reading a whole zone
 uses partition discovery, so a filter on ``batch_date`` prunes folders.
+
+Every zone has a column ``copies``: how many equal rows a stored row stands for.
+Readers get each row as often as it says, or the column itself if they ask for it.
 """
 
 import datetime as dt
@@ -17,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from holdfast.operators.refine import COPIES, counted, expand
+
 VALID = "valid"
 HOLD = "hold"
 PRICED = "priced"
@@ -40,21 +45,22 @@ class ZoneStore:
         """Replace one day of a zone.  A ``batch_date`` column, if present, is not stored."""
         if "batch_date" in df.columns:
             df = df.drop("batch_date")
-        df.write.mode("overwrite").parquet(self.day_path(zone, day))
+        counted(df).write.mode("overwrite").parquet(self.day_path(zone, day))
 
-    def read_day(self, zone: str, day: dt.date) -> DataFrame:
-        """One day's rows, with ``batch_date`` added."""
-        return self.spark.read.parquet(self.day_path(zone, day)).withColumn(
-            "batch_date", F.lit(day).cast("date")
-        )
+    def read_day(self, zone: str, day: dt.date, copies: bool = False) -> DataFrame:
+        """One day's rows, with ``batch_date`` added; ``copies`` asks for that column."""
+        rows = self.spark.read.parquet(self.day_path(zone, day)).withColumn("batch_date", F.lit(day).cast("date"))
+        return rows if copies else expand(rows)
 
-    def read_zone(self, zone: str, schema: T.StructType | None = None) -> DataFrame:
-        """All days of a zone; ``batch_date`` comes from the folder names."""
+    def read_zone(self, zone: str, schema: T.StructType | None = None, copies: bool = False) -> DataFrame:
+        """All days of a zone; ``batch_date`` comes from the folder names, ``copies`` is as for ``read_day``."""
+        if schema is not None and COPIES not in schema.names:
+            schema = T.StructType([*schema.fields, T.StructField(COPIES, T.LongType())])
         reader = self.spark.read.option("basePath", self.zone_path(zone))
         if schema is not None:
             reader = reader.schema(schema)
-        df = reader.parquet(self.zone_path(zone))
-        return df.withColumn("batch_date", F.col("batch_date").cast("date"))
+        df = reader.parquet(self.zone_path(zone)).withColumn("batch_date", F.col("batch_date").cast("date"))
+        return df if copies else expand(df)
 
     def write_days(self, zone: str, df: DataFrame, days: list[dt.date]) -> None:
         """Replace the folders of ``days`` with the rows of ``df`` (which has ``batch_date``).
@@ -65,7 +71,7 @@ class ZoneStore:
         folder, so no stale rows survive a rerun.  Each day's folder then gets
         its ``_SUCCESS`` marker.
         """
-        zone_path = self.zone_path(zone)
+        zone_path, df = self.zone_path(zone), counted(df)
         started = _mtime(self.spark, touch(self.spark, f"{zone_path}/_write_started"))
         (
             df.hint("rebalance", "batch_date")  # a day's rows together, large days in several files

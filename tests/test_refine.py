@@ -1,14 +1,19 @@
 """Hold and release of one day, on small hand-built rows."""
 
+import datetime as dt
 from collections import Counter
 
 import brute
-from rows import D1, D2, D3, held, hold_df, landing_df, sale
+from rows import D1, D2, D3, held, hold_df, landing_df, products_df, rates_df, sale, vendors_df
 
 from holdfast.operators.refine import KEEP_ALL, LATEST, refine_day
+from holdfast.plans.daily import run_days
 from holdfast.plans.replay import replay
 from holdfast.schemas import HOLD_COLUMNS, QTY_MISSING, VENDOR_MISSING
-from holdfast.sources.tables import clean_landing
+from holdfast.session import work_folder
+from holdfast.sources import zones as zone_names
+from holdfast.sources.tables import Dimensions, clean_landing
+from holdfast.sources.zones import ZoneStore
 
 
 def zones(result):
@@ -116,3 +121,39 @@ def test_day_without_landing_carries_hold(spark):
     snaps = Counter((r["sale_id"], r["batch_date"]) for r in result.snapshots().collect())
     assert snaps == Counter({("A", D1): 1, ("A", D2): 1})
     assert result.valid.count() == 1
+
+
+def _returns(days):
+    """One sale that comes back without a quantity on every day, twice on some."""
+    return [sale("A", None, None if k % 4 == 3 else "V", D1 + dt.timedelta(days=k), line=n) for k in range(days) for n in range(1 + (k % 7 == 2))]
+
+
+def test_sale_incomplete_on_60_days_is_counted(spark):
+    days = 60
+    last = D1 + dt.timedelta(days=days)
+    rows = _returns(days) + [sale("A", 3, "V", last)]
+    result = replay(landing_df(spark, rows), hold_df(spark, []), D1, last)
+    assert result.history.count() <= 2 * len(rows)
+    held = 0
+    for k in range(days):
+        held += sum(r[7] == D1 + dt.timedelta(days=k) for r in rows) * max(held, 1)
+    held_most = min(held, 1 << 62)
+    assert [r.copies for r in result.counted_valid.groupBy("sale_id").sum("copies").toDF("sale_id", "copies").collect()] == [held_most]
+    assert result.final_hold().count() == 0
+
+
+def test_counted_days_equal_model(spark):
+    """Day by day and all at once, stored zones hold counts, and readers get every row."""
+    days = 7
+    last = D1 + dt.timedelta(days=days - 1)
+    rows = _returns(days)
+    model = brute.replay([r.asDict() for r in landing_df(spark, rows).collect()], [], D1, last, KEEP_ALL)
+    want = Counter(tuple(h[c] for c in HOLD_COLUMNS) + (d,) for d, hs in model["hold"].items() for h in hs)
+    store = ZoneStore(spark, work_folder(spark, "counted"))
+    dims = Dimensions(products_df(spark, []), vendors_df(spark, []), rates_df(spark, []))
+    run_days(store, landing_df(spark, rows), None, dims, D1, last, empty_opening=True)
+    result = replay(landing_df(spark, rows), hold_df(spark, []), D1, last)
+    for snapshots in (store.read_zone(zone_names.HOLD), result.snapshots()):
+        assert Counter(tuple(r) for r in snapshots.select(*HOLD_COLUMNS, "batch_date").collect()) == want
+    stored = store.read_day(zone_names.HOLD, last, copies=True)
+    assert stored.count() <= 2 * len(rows) < sum(r.copies for r in stored.collect())
