@@ -69,11 +69,12 @@ def total_copies() -> Column:
     return F.coalesce(F.try_sum(COPIES), F.lit(MOST_COPIES)).cast("long")
 
 
-def pair_with_hold(landing: DataFrame, hold: DataFrame) -> DataFrame:
+def pair_with_hold(landing: DataFrame, hold: DataFrame, *keys: str) -> DataFrame:
     """Left-join landing rows to held rows of the same sale and backfill the two fields.
 
     Only the quantity and vendor of a held row matter here, so the held rows of a
-    sale are first counted by these two.
+    sale are first counted by these two.  ``keys`` are further columns in which a held
+    row has to equal a landing row, such as the day.
 
     Output: the landing columns (backfilled) plus ``_from_hold`` and ``copies``.  Rows
     with a null sale id never match; they skip the join entirely, so they cannot pile
@@ -83,14 +84,14 @@ def pair_with_hold(landing: DataFrame, hold: DataFrame) -> DataFrame:
         counted(hold)
         .where(F.col("sale_id").isNotNull())
         .groupBy(
-            F.col("sale_id").alias("_held_sale_id"),
+            *[F.col(key).alias(f"_held_{key}") for key in ("sale_id", *keys)],
             F.col("quantity_sold").alias("_held_qty"),
             F.col("vendor_id").alias("_held_vendor"),
         )
         .agg(F.least(total_copies(), F.lit(MOST_COPIES)).alias(COPIES))
     )
     keyed = landing.where(F.col("sale_id").isNotNull())
-    joined = keyed.join(held, F.col("sale_id") == F.col("_held_sale_id"), "left")
+    joined = keyed.join(held, [F.col(key) == F.col(f"_held_{key}") for key in ("sale_id", *keys)], "left")
     backfilled = {
         "quantity_sold": F.coalesce(F.col("quantity_sold"), F.col("_held_qty")),
         "vendor_id": F.coalesce(F.col("vendor_id"), F.col("_held_vendor")),
@@ -133,12 +134,17 @@ def carry_forward(
 
 @dataclass(frozen=True)
 class DayRefinement:
-    """The outputs of refining one batch day, equal rows counted in ``copies``."""
+    """The outputs of refining one batch day, equal rows counted in ``copies``.
+
+    All but ``released`` are derived from ``pairs``; a job that stores several of them
+    caches it first, so landing and hold are joined once.
+    """
 
     counted_valid: DataFrame  # landing layout (+ extra columns of the landing rows)
     new_hold: DataFrame  # incomplete pairs, hold layout (+ extras)
     carried: DataFrame  # previous-hold rows kept, hold layout
     released: DataFrame  # sale_id
+    pairs: DataFrame  # landing rows with the held rows they met
 
     @property
     def valid(self) -> DataFrame:
@@ -177,4 +183,5 @@ def refine_day(landing: DataFrame, previous_hold: DataFrame, policy: str = KEEP_
         new_hold=new_hold_rows(incomplete).drop(FROM_HOLD),
         carried=carry_forward(previous_hold, landing, released, policy),
         released=released,
+        pairs=pairs,
     )

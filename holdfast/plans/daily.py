@@ -10,10 +10,10 @@ snapshot, then writes, in this order:
    the lookup that failed,
 4. the hold snapshot, which the next day reads.
 
-The hold snapshot is written last, so a day whose snapshot is complete is a
+A day's zones are published together, so a day whose snapshot is there is a
 finished day: a stopped run resumes after the last such day and redoes an
-unfinished day in full, overwriting whatever part of it was written.  Every
-write replaces that day's folder, so reruns never duplicate rows.
+unfinished day in full.  Published days replace earlier ones, so reruns never
+duplicate rows.
 
 ``holdfast.plans.replay`` computes the same rows for a whole range of days in
 far fewer Spark jobs; this runner is the operational form that keeps every
@@ -21,12 +21,24 @@ day's zones.
 """
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators import enrich
-from holdfast.operators.refine import COPIES, KEEP_ALL, LATEST, DayRefinement, counted, refine_day
+from holdfast.operators.refine import (
+    COPIES,
+    FROM_HOLD,
+    KEEP_ALL,
+    LATEST,
+    DayRefinement,
+    counted,
+    is_complete,
+    pair_with_hold,
+    refine_day,
+)
 from holdfast.plans.pipeline import priced_zone
 from holdfast.plans.replay import replay
 from holdfast.schemas import (
@@ -49,18 +61,28 @@ def usd_from_priced(priced: DataFrame, dims: Dimensions) -> DataFrame:
     return enrich.add_usd(with_vendor, dims.rates).select(*USD_COLUMNS, *extras)
 
 
+@contextmanager
+def refined(landing_day: DataFrame, previous_hold: DataFrame, policy: str) -> Iterator[DayRefinement]:
+    """A day's refinement whose pairs are worked out once and kept while it is stored."""
+    result = refine_day(landing_day, previous_hold, policy)
+    result.pairs.persist()
+    try:
+        yield result
+    finally:
+        result.pairs.unpersist()
+
+
 def refine_and_store(
     store: ZoneStore,
     landing_day: DataFrame,
     previous_hold: DataFrame,
     day: dt.date,
     policy: str = KEEP_ALL,
-) -> DayRefinement:
-    """Refine one day and write its valid zone, then its hold snapshot."""
-    result = refine_day(landing_day, previous_hold, policy)
-    store.write_day(zones.VALID, day, result.counted_valid)
-    store.write_day(zones.HOLD, day, result.counted_hold())
-    return result
+) -> None:
+    """Refine one day and publish its valid zone and its hold snapshot together."""
+    with refined(landing_day, previous_hold, policy) as result, store.together():
+        store.write_day(zones.VALID, day, result.counted_valid)
+        store.write_day(zones.HOLD, day, result.counted_hold())
 
 
 def run_day(
@@ -72,22 +94,105 @@ def run_day(
     policy: str = KEEP_ALL,
     stop_before_hold: bool = False,
 ) -> None:
-    """Run one business day: valid, priced and USD zones, then the hold snapshot.
+    """Run one business day and publish all its zones at one moment.
 
     ``stop_before_hold`` ends the day before its snapshot is written, leaving it
     unfinished (used to exercise restarts).
     """
     store.reopen_from(zones.HOLD, day)
-    result = refine_day(landing_day, previous_hold, policy)
-    store.write_day(zones.VALID, day, result.counted_valid)
-    valid = store.read_day(zones.VALID, day, copies=True)
-    store.write_day(zones.PRICED, day, priced_zone(valid, dims))
-    priced = store.read_day(zones.PRICED, day, copies=True)
-    store.write_day(zones.USD, day, usd_from_priced(priced, dims))
-    store.write_day(zones.REJECTS, day, rejects(valid, dims))
-    if stop_before_hold:
-        return
-    store.write_day(zones.HOLD, day, result.counted_hold())
+    with refined(landing_day, previous_hold, policy) as result, store.together() as written:
+        store.write_day(zones.VALID, day, result.counted_valid)
+        valid = store.read_day(zones.VALID, day, copies=True)
+        store.write_day(zones.PRICED, day, priced_zone(valid, dims))
+        priced = store.read_day(zones.PRICED, day, copies=True)
+        store.write_day(zones.USD, day, usd_from_priced(priced, dims))
+        store.write_day(zones.REJECTS, day, rejects(valid, dims))
+        if stop_before_hold:
+            written.clear()
+            return
+        store.write_day(zones.HOLD, day, result.counted_hold())
+
+
+def enrich_days(store: ZoneStore, dims: Dimensions, first: dt.date, last: dt.date) -> None:
+    """Store the priced, USD and rejects zones of a range of days from their valid zone."""
+    days = _days(first, last)
+    with store.together():
+        valid = store.read_zone(zones.VALID, copies=True).where(_in_range(first, last))
+        store.write_days(zones.PRICED, priced_zone(valid, dims), days)
+        priced = store.read_zone(zones.PRICED, copies=True).where(_in_range(first, last))
+        store.write_days(zones.USD, usd_from_priced(priced, dims), days)
+        store.write_days(zones.REJECTS, rejects(valid, dims), days)
+
+
+def run_in_order(
+    store: ZoneStore,
+    landing: DataFrame,
+    opening_hold: DataFrame,
+    dims: Dimensions,
+    first: dt.date,
+    last: dt.date,
+    policy: str = KEEP_ALL,
+) -> None:
+    """Refine days strictly in date order, each from the stored hold of the day before.
+
+    The landing is first stored by day, so each day reads its own rows only.  Only the
+    holds have to be worked out one after another; once they are stored, one job pairs
+    the landing of all days with the holds before them for the valid zone, and the
+    other zones follow.  A run that was stopped goes on after the last stored hold.
+    """
+    begin = first_unfinished_day(store, first, last)
+    if begin is not None:
+        store.reopen_from(zones.USD, begin)
+        previous = opening_hold if begin == first else _hold_before(store, begin)
+        _hold_in_order(store, landing, previous, begin, last, policy)
+    enriched = set(store.written_days(zones.USD))
+    missing = next((day for day in _days(first, last) if day not in enriched), None)
+    if missing is not None:
+        _enrich_from_holds(store, opening_hold, dims, first, missing, last)
+
+
+def redo_in_order(store: ZoneStore, landing: DataFrame, dims: Dimensions, start: dt.date, last: dt.date, policy: str = KEEP_ALL) -> None:
+    """Redo ``start`` .. ``last`` from the stored hold of the day before, and publish all days at one moment.
+
+    Until then, and if the redo stops, readers see the days as they were.
+    """
+    previous = _hold_before(store, start)
+    with store.together():
+        _hold_in_order(store, landing, previous, start, last, policy)
+        _enrich_from_holds(store, previous, dims, start, start, last)
+
+
+def _hold_before(store: ZoneStore, day: dt.date) -> DataFrame:
+    before = day - dt.timedelta(days=1)
+    if not store.has_day(zones.HOLD, before):
+        raise FileNotFoundError(f"hold snapshot of {before} is missing")
+    return store.read_day(zones.HOLD, before, copies=True).select(*HOLD_COLUMNS, COPIES)
+
+
+def _hold_in_order(store: ZoneStore, landing: DataFrame, previous: DataFrame, begin: dt.date, last: dt.date, policy: str) -> None:
+    """Store the landing of a range of days, then their holds one after another."""
+    store.write_days(zones.LANDING, landing.where(_in_range(begin, last)), _days(begin, last))
+    for day in _days(begin, last):
+        result = refine_day(store.read_day(zones.LANDING, day), previous, policy)
+        store.write_day(zones.HOLD, day, result.counted_hold())
+        previous = store.read_day(zones.HOLD, day, copies=True)
+
+
+def _enrich_from_holds(store: ZoneStore, opening_hold: DataFrame, dims: Dimensions, first: dt.date, begin: dt.date, last: dt.date) -> None:
+    with store.together():
+        store.write_days(zones.VALID, valid_from_holds(store, opening_hold, first, begin, last), _days(begin, last))
+        enrich_days(store, dims, begin, last)
+
+
+def valid_from_holds(store: ZoneStore, opening_hold: DataFrame, first: dt.date, begin: dt.date, last: dt.date) -> DataFrame:
+    """Complete sales of ``begin`` .. ``last``, from the stored landing and the hold of each day before."""
+    landing = store.read_zone(zones.LANDING).where(_in_range(begin, last))
+    before = store.read_zone(zones.HOLD, copies=True).where(_in_range(begin - dt.timedelta(days=1), last - dt.timedelta(days=1)))
+    before = before.select(*HOLD_COLUMNS, COPIES, F.date_add("batch_date", 1).alias("batch_date"))
+    if begin == first:
+        opening = counted(opening_hold).select(*HOLD_COLUMNS, COPIES, F.lit(first).alias("batch_date"))
+        before = before.where(F.col("batch_date") > F.lit(first)).unionByName(opening)
+    return pair_with_hold(landing, before, "batch_date").where(is_complete()).drop(FROM_HOLD)
 
 
 def _days(first: dt.date, last: dt.date) -> list[dt.date]:
@@ -96,10 +201,8 @@ def _days(first: dt.date, last: dt.date) -> list[dt.date]:
 
 def first_unfinished_day(store: ZoneStore, first: dt.date, last: dt.date) -> dt.date | None:
     """The day after the last consecutive day, from ``first``, whose hold snapshot is complete."""
-    for day in _days(first, last):
-        if not store.has_day(zones.HOLD, day):
-            return day
-    return None
+    done = set(store.written_days(zones.HOLD))
+    return next((day for day in _days(first, last) if day not in done), None)
 
 
 def run_days(
@@ -160,9 +263,9 @@ def run_range(
     """Compute ``first`` .. ``last`` with the keyed replay and store every day's zones.
 
     Same zones as ``run_days`` in a handful of Spark jobs instead of several
-    per day.  All days count as unfinished from the start on; the hold snapshots
-    are written last, then marked complete.  As there, a missing opening hold is
-    an error unless an empty one is asked for.
+    per day.  All days count as unfinished from the start on and are published at
+    one moment, so no reader sees old and new days mixed.  As there, a missing
+    opening hold is an error unless an empty one is asked for.
     """
     if opening_hold is None and not empty_opening:
         raise ValueError("no opening hold: pass one, or request an empty opening hold")
@@ -175,13 +278,10 @@ def run_range(
     )
     result = replay(landing, opening, first, last, policy)
     days = _days(first, last)
-    store.write_days(zones.VALID, result.counted_valid, days)
-    valid = store.read_zone(zones.VALID, copies=True).where(_in_range(first, last))
-    store.write_days(zones.PRICED, priced_zone(valid, dims), days)
-    usd = usd_from_priced(store.read_zone(zones.PRICED, copies=True).where(_in_range(first, last)), dims)
-    store.write_days(zones.USD, usd, days)
-    store.write_days(zones.REJECTS, rejects(valid, dims), days)
-    store.write_days(zones.HOLD, result.counted_snapshots(), days)
+    with store.together():
+        store.write_days(zones.VALID, result.counted_valid, days)
+        enrich_days(store, dims, first, last)
+        store.write_days(zones.HOLD, result.counted_snapshots(), days)
     return store
 
 
@@ -194,11 +294,7 @@ def rerun_from(
     Used when a late dump arrives for a processed day: later days depend on it
     through the hold, so all of them are replaced; earlier days are untouched.
     """
-    before = start - dt.timedelta(days=1)
-    if not store.has_day(zones.HOLD, before):
-        raise FileNotFoundError(f"hold snapshot of {before} is missing")
-    previous = store.read_day(zones.HOLD, before, copies=True).select(*HOLD_COLUMNS, COPIES)
-    return run_range(store, landing, previous, dims, start, last, policy)
+    return run_range(store, landing, _hold_before(store, start), dims, start, last, policy)
 
 
 def resume_range(

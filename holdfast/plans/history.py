@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from holdfast.operators.enrich import drop_reasons
 from holdfast.operators.refine import COPIES, KEEP_ALL, LATEST, counted, total_copies
 from holdfast.operators.report import latest_per_sale, upsert_latest
-from holdfast.plans.daily import run_range, stored_report
+from holdfast.plans.daily import run_in_order, stored_report
 from holdfast.plans.pipeline import full_replay, replay_report, report_rows
 from holdfast.plans.replay import Replay
 from holdfast.schemas import HOLD_COLUMNS, LANDING_COLUMNS, QTY_MISSING, REPORT_COLUMNS, VENDOR_MISSING
@@ -30,12 +30,14 @@ from holdfast.sources.zones import ZoneStore
 def replay_days(spark: SparkSession, folder: str, root: str | None = None, policy: str = KEEP_ALL) -> DataFrame:
     """Report rows of every batch day, each day's hold feeding the next.
 
-    Stores every day's valid, priced, USD, rejects and hold zones.
+    Stores every day's hold snapshot before the next day starts, and the valid, priced,
+    USD and rejects zones of all days.
     """
     tables = read_sales_tables(spark, folder)
     first, last = batch_day_range(tables.landing)
     store = ZoneStore(spark, root or work_folder(spark, "replay"))
-    run_range(store, tables.clean_landing(), tables.clean_opening_hold(), tables.dimensions(), first, last, policy)
+    store.reopen_from(zones.HOLD, first)
+    run_in_order(store, tables.clean_landing(), tables.clean_opening_hold(), tables.dimensions(), first, last, policy)
     return stored_report(store)
 
 
@@ -49,7 +51,7 @@ def _store_days(result: Replay, zone: str, rows: DataFrame, root: str | None) ->
     store = ZoneStore(spark, root or work_folder(spark, zone))
     count = (result.last_day - result.first_day).days + 1
     store.write_days(zone, rows, [result.first_day + dt.timedelta(days=k) for k in range(count)])
-    return store.read_zone(zone, rows.schema).select([c for c in rows.columns if c != COPIES])
+    return store.read_zone(zone).select([c for c in rows.columns if c != COPIES])
 
 
 def final_hold_after_replay(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

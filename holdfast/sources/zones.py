@@ -1,26 +1,32 @@
-"""Dated zones: one Parquet folder per zone and business day.
+"""Dated zones: the stored rows of each zone and business day.
 
 Layout under a root folder::
 
-    <root>/<zone>/batch_date=<yyyy-MM-dd>/part-*.parquet
+    <root>/<zone>/run=<id>/batch_date=<yyyy-MM-dd>/part-*.parquet
+    <root>/_published/<number>.json
 
-Writing a day replaces exactly that day's folder, even when the new content is
-empty (an empty DataFrame still writes a schema-only file and a ``_SUCCESS``
-marker), so a rerun can never leave rows of an earlier attempt behind.  A day
-counts as written once its ``_SUCCESS`` marker exists.  Reading a whole zone
-uses partition discovery, so a filter on ``batch_date`` prunes folders.
+Every write goes to a run folder of its own.  The newest manifest (see
+``holdfast.sources.manifest``) says which run holds each day of each zone, and which
+days have no rows.  Replacing days, of any number of zones, is therefore one moment
+for readers: they see all old or all new days, and a run that stops halfway leaves
+the old ones.  Folders of replaced days stay until someone removes them.
 
 Every zone has a column ``copies``: how many equal rows a stored row stands for.
 Readers get each row as often as it says, or the column itself if they ask for it.
 """
 
 import datetime as dt
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from holdfast.operators.refine import COPIES, counted, expand
+from holdfast.operators.refine import counted, expand
+from holdfast.sources.manifest import Manifests, State, file_system, names_in
 
 VALID = "valid"
 HOLD = "hold"
@@ -29,152 +35,149 @@ USD = "usd"
 REJECTS = "rejects"
 LANDING = "landing"
 
+DAY_FOLDER = "batch_date="
+#: Folder name, after ``batch_date=``, of rows without a day.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _name(day: dt.date | None) -> str:
+    return day.isoformat() if day else NO_DAY
+
 
 class ZoneStore:
+    """Zones under one root folder, as a reader sees them or as one run writes them."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._manifests = Manifests(spark, f"{self.root}/_published")
+        self._waiting: list[tuple[str, dict[str, Any]]] | None = None
 
     def zone_path(self, zone: str) -> str:
         return f"{self.root}/{zone}"
 
-    def day_path(self, zone: str, day: dt.date) -> str:
-        return f"{self.zone_path(zone)}/batch_date={day.isoformat()}"
+    # ---- writing --------------------------------------------------------------------
+
+    @contextmanager
+    def together(self) -> Iterator[list]:
+        """Publish all that is written inside at one moment; nothing, if an error ends it.
+
+        The store itself reads what it has written so far.  Clearing the list that
+        this gives takes the writes back.
+        """
+        if self._waiting is not None:
+            yield self._waiting
+            return
+        self._waiting = []
+        try:
+            yield self._waiting
+            changes = self._waiting
+        finally:
+            self._waiting = None
+        if changes:
+            self._manifests.publish(lambda state: _changed(state, changes))
+
+    def _put(self, zone: str, schema: T.StructType, days: dict[str, str]) -> None:
+        with self.together() as changes:
+            changes.append((zone, {"schema": schema.jsonValue(), "days": days}))
 
     def write_day(self, zone: str, day: dt.date, df: DataFrame) -> None:
         """Replace one day of a zone.  A ``batch_date`` column, if present, is not stored."""
-        if "batch_date" in df.columns:
-            df = df.drop("batch_date")
-        counted(df).write.mode("overwrite").parquet(self.day_path(zone, day))
+        rows, run = counted(df.drop("batch_date")), uuid.uuid4().hex[:12]
+        rows.write.parquet(f"{self.zone_path(zone)}/run={run}/{DAY_FOLDER}{_name(day)}")
+        self._put(zone, rows.schema, {_name(day): run})
 
-    def read_day(self, zone: str, day: dt.date, copies: bool = False) -> DataFrame:
-        """One day's rows, with ``batch_date`` added; ``copies`` asks for that column."""
-        rows = self.spark.read.parquet(self.day_path(zone, day)).withColumn("batch_date", F.lit(day).cast("date"))
-        return rows if copies else expand(rows)
-
-    def read_zone(self, zone: str, schema: T.StructType | None = None, copies: bool = False) -> DataFrame:
-        """All days of a zone; ``batch_date`` comes from the folder names, ``copies`` is as for ``read_day``."""
-        if schema is not None and COPIES not in schema.names:
-            schema = T.StructType([*schema.fields, T.StructField(COPIES, T.LongType())])
-        reader = self.spark.read.option("basePath", self.zone_path(zone))
-        if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.parquet(self.zone_path(zone)).withColumn("batch_date", F.col("batch_date").cast("date"))
-        return df if copies else expand(df)
-
-    def write_days(self, zone: str, df: DataFrame, days: list[dt.date]) -> None:
-        """Replace the folders of ``days`` with the rows of ``df`` (which has ``batch_date``).
-
-        One dynamic partition overwrite replaces the days that have rows.  The
-        days of the list that received no new file (compared with a marker
-        written just before, on the same file system's clock) get an empty
-        folder, so no stale rows survive a rerun.  Each day's folder then gets
-        its ``_SUCCESS`` marker.
+    def write_days(self, zone: str, df: DataFrame, days: Iterable[dt.date]) -> list[str]:
+        """Replace ``days``, and all others that ``df`` has rows for, in one job.
+
+        ``df`` has ``batch_date``; days without rows become empty.  Returns the names
+        of the days with rows.
         """
-        zone_path, df = self.zone_path(zone), counted(df)
-        started = _mtime(self.spark, touch(self.spark, f"{zone_path}/_write_started"))
-        (
-            df.hint("rebalance", "batch_date")  # a day's rows together, large days in several files
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_date")
-            .parquet(zone_path)
-        )
-        empty = df.drop("batch_date").where(F.lit(False))
-        for day in days:
-            path = self.day_path(zone, day)
-            if _has_file_since(self.spark, path, started):
-                touch(self.spark, f"{path}/_SUCCESS")
-            else:
-                empty.write.mode("overwrite").parquet(path)
+        rows, run = counted(df), uuid.uuid4().hex[:12]
+        path = f"{self.zone_path(zone)}/run={run}"
+        # A day's rows together, large days in several files.
+        rows.hint("rebalance", "batch_date").write.partitionBy("batch_date").parquet(path)
+        found = [n.removeprefix(DAY_FOLDER) for n in names_in(self.spark, path) if n.startswith(DAY_FOLDER)]
+        self._put(zone, rows.drop("batch_date").schema, dict.fromkeys(map(_name, days), "") | dict.fromkeys(found, run))
+        return found
+
+    def replace_zone(self, zone: str, df: DataFrame) -> DataFrame:
+        """Replace the days that ``df`` has rows for and return their stored rows, columns as in ``df``.
+
+        Rows without a day are stored as one more day.
+        """
+        return self._read(zone, self.write_days(zone, df, [])).select(df.columns)
 
     def reopen_from(self, zone: str, day: dt.date) -> None:
         """Take ``day`` and all later days of a zone as unfinished until they are written again.
 
-        Called before a run touches any of them, so that a run that stops halfway
-        is not taken for finished because of what an earlier run completed.
+        Readers still see them.  Called before a run touches any of them, so that a run
+        that stops halfway is not taken for finished because of an earlier one.
         """
-        touch(self.spark, f"{self.zone_path(zone)}/_reopened/{day.isoformat()}")
 
-    def replace_zone(self, zone: str, df: DataFrame) -> DataFrame:
-        """Replace the days that ``df`` has rows for and return their stored rows, columns as in ``df``."""
-        days = sorted(r[0] for r in df.select("batch_date").distinct().collect() if r[0] is not None)
-        self.write_days(zone, df, days)
-        return self.read_zone(zone, df.schema).where(F.col("batch_date").isin(days)).select(df.columns)
+        def reopen(state: State) -> State:
+            known = state.get(zone, {"days": {}})
+            later = {d for d in known["days"] if d != NO_DAY and d >= day.isoformat()}
+            return state | {zone: known | {"unfinished": sorted(later | set(known.get("unfinished", [])))}}
+
+        if self._zone(zone):
+            self._manifests.publish(reopen)
+
+    # ---- reading --------------------------------------------------------------------
+
+    def _zone(self, zone: str) -> dict[str, Any]:
+        return _changed(self._manifests.current(), self._waiting or []).get(zone, {})
+
+    def _read(self, zone: str, days: Iterable[str] | None = None, copies: bool = False) -> DataFrame:
+        known = self._zone(zone)
+        if not known:
+            raise FileNotFoundError(f"zone {zone} has no days under {self.root}")
+        runs = {d: known["days"][d] for d in (known["days"] if days is None else days)}
+        schema = T.StructType.fromJson(known["schema"]).add("run", "string").add("batch_date", "date")
+        path = self.zone_path(zone)
+        paths = [f"{path}/run={run}/{DAY_FOLDER}{day}" for day, run in runs.items() if run]
+        if paths:
+            rows = self.spark.read.schema(schema).option("basePath", path).parquet(*paths)
+        else:
+            rows = self.spark.createDataFrame([], schema)
+        return rows.drop("run") if copies else expand(rows.drop("run"))
+
+    def read_day(self, zone: str, day: dt.date, copies: bool = False) -> DataFrame:
+        """One day's rows with ``batch_date``; ``copies`` asks for that column."""
+        if _name(day) not in self._zone(zone).get("days", {}):
+            raise FileNotFoundError(f"zone {zone} has no {day} under {self.root}")
+        return self._read(zone, [_name(day)], copies)
+
+    def read_zone(self, zone: str, copies: bool = False) -> DataFrame:
+        """All days of a zone; a filter on ``batch_date`` prunes their folders."""
+        return self._read(zone, None, copies)
 
     def has_day(self, zone: str, day: dt.date) -> bool:
         """Whether the day is written, and was so after the last reopening that covers it."""
-        done = f"{self.day_path(zone, day)}/_SUCCESS"
-        if not _exists(self.spark, done):
-            return False
-        written = _mtime(self.spark, done)
-        marks = list_files(self.spark, f"{self.zone_path(zone)}/_reopened")
-        return all(written > at for name, at in marks if name <= day.isoformat())
+        return day in self.written_days(zone)
 
     def written_days(self, zone: str) -> list[dt.date]:
-        """Days of a zone whose write completed, in date order."""
-        days = []
-        for name in list_dirs(self.spark, self.zone_path(zone)):
-            if name.startswith("batch_date="):
-                day = dt.date.fromisoformat(name.split("=", 1)[1])
-                if self.has_day(zone, day):
-                    days.append(day)
-        return sorted(days)
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+        """Finished days of a zone, in date order."""
+        known = self._zone(zone)
+        return sorted(map(dt.date.fromisoformat, set(known.get("days", {})) - {NO_DAY, *known.get("unfinished", [])}))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
+def _changed(state: State, changes: list[tuple[str, dict[str, Any]]]) -> State:
+    """A manifest with some days replaced; a zone has all columns that any of its runs wrote."""
+    for zone, new in changes:
+        old = state.get(zone, {})
+        fields = {f["name"]: f for f in new["schema"]["fields"]}
+        fields |= {f["name"]: f for f in old.get("schema", {"fields": []})["fields"] if f["name"] not in fields}
+        unfinished = [d for d in old.get("unfinished", []) if d not in new["days"]]
+        schema = {"type": "struct", "fields": list(fields.values())}
+        state = state | {zone: {"schema": schema, "days": old.get("days", {}) | new["days"], "unfinished": unfinished}}
+    return state
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-
-
-def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
-    """Names and modification times of the files in a folder; none if it does not exist."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [(s.getPath().getName(), int(s.getModificationTime())) for s in fs.listStatus(p) if s.isFile()]
-
-
-def touch(spark: SparkSession, path: str) -> str:
-    """Create (or replace) an empty marker file; returns its path."""
-    fs, p = _fs(spark, path)
-    fs.create(p, True).close()
-    return path
-
-
-def _mtime(spark: SparkSession, path: str) -> int:
-    fs, p = _fs(spark, path)
-    return int(fs.getFileStatus(p).getModificationTime())
-
-
-def _has_file_since(spark: SparkSession, path: str, since: int) -> bool:
-    """Whether ``path`` holds a data file modified at or after ``since``."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return False
-    return any(
-        s.isFile() and s.getPath().getName().startswith("part-") and s.getModificationTime() >= since
-        for s in fs.listStatus(p)
-    )
+    return [name for name in names_in(spark, path) if is_directory(spark, f"{path}/{name}")]
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    return _exists(spark, path)
+    files, place = file_system(spark, path)
+    return bool(files.exists(place)) and bool(files.getFileStatus(place).isDirectory())

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.plans.history import held_since
-from holdfast.sources.zones import path_exists
 from holdfast.streaming.common import day_list
 from holdfast.streaming.refine_stream import HOLD_DIR, StreamedRefinement, run_streamed_refinement
 
@@ -52,7 +51,7 @@ class AlertingRefinement(StreamedRefinement):
         return self.processed_days()[0]
 
     def alerts(self) -> DataFrame:
-        if not path_exists(self.spark, self.path(ALERT_DIR)):
+        if not self.zones.written_days(ALERT_DIR):
             return self.spark.createDataFrame([], "sale_id STRING, alert_date DATE, held_rows BIGINT")
         return self.zones.read_zone(ALERT_DIR).select(
             "sale_id", F.col("batch_date").alias("alert_date"), "held_rows"

@@ -88,7 +88,7 @@ def test_merging_an_old_day_again_changes_nothing(spark):
     assert [r.amount_usd for r in upsert_latest(table, day(1, 1.0)).collect()] == [9.0]
 
 
-@pytest.mark.parametrize("stop_at", [zones.VALID, zones.USD, zones.HOLD])
+@pytest.mark.parametrize("stop_at", [zones.VALID, zones.PRICED, zones.USD, zones.REJECTS, zones.HOLD])
 def test_stopped_rerun_is_redone(spark, small, monkeypatch, stop_at):
     tables = read_sales_tables(spark, small)
     first, _ = batch_day_range(tables.landing)
@@ -98,19 +98,21 @@ def test_stopped_rerun_is_redone(spark, small, monkeypatch, stop_at):
     store_late = landing.where((F.col("batch_date") != F.lit(late)) | (F.col("store_id") != "S000000"))
     daily.run_range(store, store_late, opening, dims, first, last)
     assert daily.first_unfinished_day(store, first, last) is None
+    before = counted(daily.stored_report(store))
 
     write = ZoneStore.write_days
 
     def stopping(self, zone, df, days):
         if zone == stop_at:
             raise KeyboardInterrupt
-        write(self, zone, df, days)
+        return write(self, zone, df, days)
 
     with monkeypatch.context() as patched:
         patched.setattr(ZoneStore, "write_days", stopping)
         with pytest.raises(KeyboardInterrupt):
             daily.rerun_from(store, landing, dims, late, last)
     assert daily.first_unfinished_day(store, first, last) == late
+    assert counted(daily.stored_report(ZoneStore(spark, store.root))) == before
     daily.resume_range(store, landing, opening, dims, first, last)
     whole = ZoneStore(spark, work_folder(spark, "test-whole"))
     daily.run_range(whole, landing, opening, dims, first, last)
@@ -140,3 +142,22 @@ def test_reconciliation_fails_on_a_wrong_count(spark, small):
     for name in ("pairs", "carried_rows", "valid_rows"):
         with pytest.raises(ValueError, match="do not add up"):
             history.check_refine_laws(counts.withColumn(name, F.col(name) + 1))
+
+
+def test_sale_from_the_future_closes_no_window(spark, tmp_path):
+    day = dt.date(2024, 2, 15)
+    row = lambda k, date: ("S1", 1, "V", dt.datetime.combine(date, dt.time(9)), day + dt.timedelta(days=k))
+    future = dt.date(2030, 1, 1)
+    for k, rows in enumerate([[row(0, future), row(0, day)], [row(1, future)], [row(2, day)], [row(3, day)]]):
+        table = spark.createDataFrame(rows, "store_id string, quantity_sold int, vendor_id string, sale_date timestamp, batch_date date")
+        table.coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    log = work_folder(spark, "test-future")
+    query = (
+        sale_day_windows.day_windows(one_file_at_a_time(spark, str(tmp_path / "in"), table))
+        .writeStream.outputMode("update").option("checkpointLocation", f"{log}/state")
+        .foreachBatch(lambda batch, n: batch.withColumn("_batch", F.lit(n)).write.mode("append").parquet(f"{log}/rows"))
+        .trigger(availableNow=True).start()
+    )
+    run_to_end(query)
+    got = {(r.sale_day, r.rows, r.units) for r in sale_day_windows.latest_values(spark.read.parquet(f"{log}/rows")).collect()}
+    assert got == {(day, 3, 3), (future, 2, 2)}
