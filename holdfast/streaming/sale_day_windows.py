@@ -35,7 +35,8 @@ def too_late(stream: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
 def day_windows(stream: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
     """Streaming aggregate per (sale_day, store_id) with a watermark on the sale day."""
     rows = on_time(stream, late_days).withColumn("sale_day", utc_date("sale_date"))
-    rows = rows.withColumn("_day_ts", F.col("sale_day").cast("timestamp"))
+    # A sale dated in the future counts as of its batch day here, or it would close the windows of all others.
+    rows = rows.withColumn("_day_ts", F.least("sale_day", "batch_date").cast("timestamp"))
     return (
         rows.withWatermark("_day_ts", f"{late_days + 1} days")
         .groupBy("_day_ts", "sale_day", "store_id")
@@ -46,14 +47,17 @@ def day_windows(stream: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
                 "incomplete"
             ),
         )
+        .withColumn("seen_day", F.to_date("_day_ts"))
         .drop("_day_ts")
     )
 
 
 def latest_values(log: DataFrame) -> DataFrame:
-    """The newest emitted aggregate of each (sale_day, store_id)."""
-    w = Window.partitionBy("sale_day", "store_id").orderBy(F.col("_batch").desc())
-    return log.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "_batch")
+    """The newest emitted aggregates of each (sale_day, store_id), added up over the days they came for."""
+    counts = ["rows", "units", "incomplete"]
+    newest = F.max(F.struct("_batch", *counts)).alias("newest")
+    newest = log.groupBy("sale_day", "store_id", "seen_day").agg(newest).select("sale_day", "store_id", "newest.*")
+    return newest.groupBy("sale_day", "store_id").agg(*[F.sum(c).alias(c) for c in counts])
 
 
 def stream_sales_day_windows(spark: SparkSession, folder: str) -> DataFrame:
