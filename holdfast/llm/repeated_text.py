@@ -31,7 +31,7 @@ LENGTH = 200
 ANCHOR = 48
 BLOCK_BYTES = 1 << 20
 LONGEST_RUN = 1024
-RUNS = "id long, start int, strings int, places int, anchor long, piece long"
+RUNS = "id struct<doc:long,own:long>, start int, strings int, places int, anchor long, piece long"
 
 
 def _runs(data: np.ndarray, offsets: np.ndarray, length: int, anchor: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -144,13 +144,14 @@ def _order(key: np.ndarray, bits: np.uint64) -> tuple[np.ndarray, np.ndarray]:
 def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Texts without the bytes of strings of ``length`` bytes that start at two or more places.
 
-    ``docs`` needs ``doc_id``, which should be unique, and ``text``, read as UTF-8
-    bytes.  Returns ``doc_id``, ``removed`` (an array of start and end bytes, end
+    ``docs`` needs ``doc_id`` and ``text``, read as UTF-8 bytes.  Rows that share an id,
+    or have none, are texts of their own, and repeated rows repeat each other.  Returns ``doc_id``, ``removed`` (an array of start and end bytes, end
     exclusive, of the maximal removed runs) and ``kept`` (the remaining bytes, which
     may cut characters).  A null text counts as empty; texts shorter than
     ``length`` keep everything.  Other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    own = F.struct(F.col("doc_id").cast("long").alias("doc"), F.xxhash64("text").alias("own"))
+    docs = docs.select(own.alias("id"), "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,7 +159,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
                 columns = [batch["id"].take(pa.array(text)), *(pa.array(p, pa.int32()) for p in places)]
                 yield pa.record_batch([*columns, pa.array(least.view(np.int64)), pa.array(piece.view(np.int64))], [c.split()[0] for c in RUNS.split(", ")])
 
-    runs = materialize(docs.where("id is not null").mapInArrow(cut, RUNS), "text-runs")
+    runs = materialize(docs.mapInArrow(cut, RUNS), "text-runs")
     shared = runs.groupBy("anchor").agg(F.sum("places").alias("places")).where("places > 1").select("anchor")
     runs = materialize(runs.join(shared.hint("merge"), "anchor"), "shared-runs")
     pieces = runs.groupBy("anchor", "piece").agg(F.count("*").alias("weight"), F.min(F.struct("id", "start", "strings")).alias("at"))
@@ -280,7 +281,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             edges = [0, *(e for m in merged for e in (m["start"], m["end"])), len(data)]
             removed.append(merged)
             kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
-        yield pa.record_batch([batch["id"], pa.array(removed, kind), pa.array(kept, pa.binary())], ["doc_id", "removed", "kept"])
+        yield pa.record_batch([batch["id"].field("doc"), pa.array(removed, kind), pa.array(kept, pa.binary())], ["doc_id", "removed", "kept"])
 
 
 def deduplicate_passages(spark: SparkSession, folder: str) -> DataFrame:

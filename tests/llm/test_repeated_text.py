@@ -52,3 +52,11 @@ def test_classes_of_a_circular_text(letters):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_rows_that_share_an_id_or_have_none(spark):
+    long, other = "".join(chr(97 + k * k % 23) for k in range(300)), "".join(chr(97 + k * k * k % 25) for k in range(300))
+    rows = [(1, long), (2, long), (1, "short text"), (None, other), (None, "alone"), (None, other), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = Counter((r.doc_id, bytes(r.kept).decode()) for r in remove_repeats(docs, length=100, anchor=30).collect())
+    assert got == Counter([(1, ""), (2, ""), (1, "short text"), (None, ""), (None, ""), (None, "alone"), (3, "")])
