@@ -22,7 +22,7 @@ CANDIDATE_BLOCK = 8192
 LIST_LENGTH = 2048
 #: Shares of the lists that are read before the bounds are looked at.
 DEPTHS = (0.65, 0.85)
-FOUND = "query_id long, vec_id long, score long"
+FOUND = "query_id long, own long, vec_id long, score long"
 
 
 def scaled(vector: Column, factor: int = 256) -> Column:
@@ -38,24 +38,27 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "ve
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.  Ties go to
     the smaller id.  A query with fewer than ``k`` other rows gets all of them.
     Rows with a null id or vector take no part; a shorter vector counts as filled
-    up with zeros.  Repeated ids are one another's own rows.
+    up with zeros.  Rows with one id are one another's own rows; equal ones count once,
+    and different ones are candidates and queries of their own.  Every candidate meets
+    every block of queries, so work grows with both.  An empty table gives an empty result.
     """
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"), is_query.alias("query"))
-    rows = rows.where("id is not null and vector is not null")
+    rows = rows.where("id is not null and vector is not null").groupBy("id", "vector").agg(F.bool_or("query").alias("query"))
+    rows = rows.withColumn("own", F.xxhash64("vector"))
     size = rows.agg(F.count("*").alias("all"), F.count_if("query").alias("queries")).first()
     queries, blocks = -(-size["queries"] // QUERY_BLOCK) or 1, -(-size["all"] // CANDIDATE_BLOCK) or 1
     place = lambda n, seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    asking = rows.where("query").select("id", "vector", F.lit(True).alias("query"), place(queries, 1).alias("q"), every(blocks).alias("c"))
-    asked = rows.select("id", "vector", F.lit(False).alias("query"), place(blocks, 2).alias("c"), every(queries).alias("q"))
+    asking = rows.where("query").select("id", "own", "vector", F.lit(True).alias("query"), place(queries, 1).alias("q"), every(blocks).alias("c"))
+    asked = rows.select("id", "own", "vector", F.lit(False).alias("query"), place(blocks, 2).alias("c"), every(queries).alias("q"))
 
     def search(group: pa.Table) -> pa.Table:
         asks = group["query"].to_numpy()
-        ids, values = group["id"].to_numpy(), _matrix(group["vector"])
-        return _search(ids[asks], values[asks], ids[~asks], values[~asks], k)
+        ids, own, values = group["id"].to_numpy(), group["own"].to_numpy(), _matrix(group["vector"])
+        return _search(ids[asks], own[asks], values[asks], ids[~asks], values[~asks], k)
 
     found = asking.unionByName(asked).groupBy("q", "c").applyInArrow(search, FOUND)
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = Window.partitionBy("query_id", "own").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -67,7 +70,7 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return out
 
 
-def _search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, values: np.ndarray, k: int) -> pa.Table:
+def _search(query_ids: np.ndarray, own_queries: np.ndarray, queries: np.ndarray, ids: np.ndarray, values: np.ndarray, k: int) -> pa.Table:
     """The best k candidates of one block for each query."""
     order = np.argsort(ids, kind="stable")
     ids, values = ids[order], values[order]
@@ -81,9 +84,10 @@ def _search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, values:
             known, scores = np.concatenate([known, own[left]]), np.concatenate([scores, lists.values[left] @ query])
             top = np.lexsort((known, -scores))[:k]
             best[i] = known[top], scores[top]
-    asked = np.repeat(query_ids, [len(known) for known, _ in best])
+    times = [len(known) for known, _ in best]
+    asked, row = np.repeat(query_ids, times), np.repeat(own_queries, times)
     join = lambda part: np.concatenate([np.zeros(0, np.int64), *(b[part] for b in best)])
-    return pa.table({"query_id": pa.array(asked, pa.int64()), "vec_id": join(0), "score": join(1)})
+    return pa.table({"query_id": pa.array(asked, pa.int64()), "own": pa.array(row, pa.int64()), "vec_id": join(0), "score": join(1)})
 
 
 class SortedLists:

@@ -40,7 +40,13 @@ def test_odd_vectors(spark):
     rows = [(0, [0.5, -0.001]), (1, [1.0, 2.0]), (2, None), (3, [None, 1.0]), (4, [float("nan"), 1.0]), (5, [float("inf"), 1.0]), (None, [1.0, 1.0]), (50, [1.0])]
     table = spark.createDataFrame(rows, "vec_id long, vector array<float>").withColumn("vector", scaled(F.col("vector")))
     got = sorted(map(tuple, top_k(table, F.col("vec_id") % 50 == 0).collect()))
-    assert got == [(0, 1, 1, 128 * 256 - 512), (0, 2, 50, 128 * 256), (50, 1, 1, 65536), (50, 2, 0, 32768)] or got == [
-        (0, 1, 50, 128 * 256), (0, 2, 1, 128 * 256 - 512), (50, 1, 1, 65536), (50, 2, 0, 32768)
-    ]
+    assert got == [(0, 1, 50, 128 * 256), (0, 2, 1, 128 * 256 - 512), (50, 1, 1, 65536), (50, 2, 0, 32768)]
     assert top_k(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_repeated_ids(spark):
+    rows = [(0, [1, 0]), (0, [1, 0]), (1, [9, 0]), (1, [9, 0]), (2, [8, 5]), (3, [7, 7]), (3, [6, 0]), (4, [5, 0])]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    asked = lambda i: sorted(map(tuple, top_k(table, F.col("vec_id") == i, k=4).collect()))
+    assert asked(0) == [(0, 1, 1, 9), (0, 2, 2, 8), (0, 3, 3, 7), (0, 4, 3, 6)]
+    assert sorted(r[3] for r in asked(3)) == [6, 7, 30, 35, 48, 54, 63, 91]  # two rows ask
