@@ -36,7 +36,10 @@ KINDS = ["assign", "access", "hex", "random"]
 LIVE_REPOSITORIES = 9
 LIVE_OWNERS = 4
 
-SPAN = "struct<start:int,rank:int,kind:string,end:int,value:bigint>"
+#: What a hexadecimal run follows if it is a secret; numbers, digests and commit hashes stand alone.
+NAMED = r"(?i)(?:key|secret|token|passw(?:or)?d|credentials?|signature)[^A-Za-z0-9\n]{1,8}(?:is[^A-Za-z0-9\n]{1,4})?\z"
+
+SPAN = "struct<start:int,rank:int,kind:string,end:int,value:bigint,named:boolean>"
 MASK = "<secret>"
 
 
@@ -66,6 +69,7 @@ def _spans(text: Column, kind: str, pattern: str, group: int = 0) -> Column:
             F.lit(kind).alias("kind"),
             end.alias("end"),
             F.xxhash64(part["value"]).alias("value"),
+            (F.right(part["before"], F.lit(40)).rlike(NAMED) if kind == "hex" else F.lit(True)).alias("named"),
         )
         keep = F.length(part["value"]) >= ASSIGN_LENGTH if kind == "assign" else F.lit(True)
         if kind == "random":
@@ -90,7 +94,7 @@ def find_secrets(
     Each span has ``kind``, ``start``, ``end`` (exclusive, in characters),
     ``repositories`` and ``owners`` (how many have the value anywhere in ``docs``)
     and ``live`` (unless more than ``live_owners`` and more than ``live_repositories``
-    do).  Exact copies of a text count once, for the first of their owners.  Spans of
+    do; a hexadecimal run also needs a name such as ``key`` before it).  Exact copies of a text count once, for the first of their owners.  Spans of
     kind ``random`` are there only if live and if they overlap no other span.
 
     A null or empty text has no spans.  Rows without an owner, or without a
@@ -118,7 +122,7 @@ def find_secrets(
     owners = values.groupBy("value", "owner").agg(F.count("*").alias("repositories"))
     shared = owners.groupBy("value").agg(F.sum("repositories").alias("repositories"), F.count("*").alias("owners"))
 
-    judged = spans.select("row", "span.*").join(shared, "value").withColumn("live", (F.col("owners") <= live_owners) | (F.col("repositories") <= live_repositories))
+    judged = spans.select("row", "span.*").join(shared, "value").withColumn("live", F.col("named") & ((F.col("owners") <= live_owners) | (F.col("repositories") <= live_repositories)))
     judged = judged.where("kind <> 'random' or live")
     each = F.struct("start", "rank", "kind", "end", "repositories", "owners", "live")
     judged = judged.groupBy("row").agg(F.sort_array(F.collect_list(each)).alias("secrets"))
