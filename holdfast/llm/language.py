@@ -20,6 +20,8 @@ from holdfast.session import materialize
 from holdfast.sources.tables import read_table
 
 LONGEST_GRAM = 4
+#: Share of a language's words, or n-grams of one length, that makes one of them known.
+KNOWN_SHARE = 1e-6
 CHARACTERS_AT_ONCE = 1 << 20
 UNDETERMINED = "und"
 COUNTS = "lang string, level int, feature long, count long"
@@ -163,9 +165,11 @@ class LanguageModel:
 def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
     """Count words and n-grams of all texts with a language.
 
-    Rows with a null text or language teach nothing.  The model keeps every word
-    and n-gram, so that rare words of small languages count too; it takes 8 bytes
-    for each, and 4 more for each language, on the driver and in every worker.
+    Rows with a null text or language teach nothing.  A word or n-gram is known if it
+    makes up KNOWN_SHARE of a language's, so a small language keeps its words beside a
+    large one, and none can have more than a million of each length, whatever the
+    corpus holds.  Each takes 8 bytes, and 4 more for each language, on the driver and in
+    every worker.
     """
     known = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
     counts = materialize(known.mapInArrow(_count, COUNTS).groupBy("level", "feature", "lang").agg(F.sum("count").alias("count")), "language-counts")
@@ -180,7 +184,8 @@ def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang"
             continue
         table = counts.where(F.col("level") == level).groupBy("feature")
         table = table.agg(*[F.sum(F.when(F.col("lang") == name, F.col("count"))).alias(f"n{k}") for k, name in enumerate(languages)])
-        table = table.fillna(0).toArrow()
+        frequent = [f"n{k} >= {KNOWN_SHARE * n!r}" for k, n in enumerate(size.tolist()) if n]
+        table = table.where(" or ".join(frequent)).fillna(0).toArrow()
         found = table["feature"].to_numpy()
         order = np.argsort(found)
         own = np.stack([table[f"n{k}"].to_numpy() for k in range(len(languages))], axis=1)

@@ -3,6 +3,7 @@ from itertools import islice, product
 from pyspark.sql import functions as F
 
 from folders import data_dir
+from holdfast.llm import language
 from holdfast.llm.language import identify_languages, predict_language, train_language_model
 from holdfast.sources.tables import read_table
 
@@ -40,3 +41,10 @@ def test_rare_words_stay_known_beside_a_large_language(spark):
     rows = [(" ".join(many), "large"), (" ".join(many), "large"), ("zzzzz", "small")]
     model = train_language_model(spark.createDataFrame(rows, "text string, lang string"))
     assert len(model.features[0]) == len(many) + 1
+
+
+def test_rare_features_are_left_to_shorter_ones(spark, monkeypatch):
+    monkeypatch.setattr(language, "KNOWN_SHARE", 0.01)
+    rows = [("common " * 300 + " ".join("x" + chr(97 + k) for k in range(20)), "large"), ("seldom", "small")]
+    model = train_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    assert len(model.features[0]) == 2
