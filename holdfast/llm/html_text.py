@@ -3,7 +3,7 @@
 The markup is read into a tree; tags that HTML lets authors leave out are
 implied.  All visible text is then rendered: blocks on lines of their own,
 paragraphs and headings with a blank line around them, list items with their
-bullet or number, and table cells padded so that columns line up.
+bullet or number, and short table cells padded so that columns line up.
 """
 
 import html
@@ -48,6 +48,8 @@ CLOSES = {
 FENCES = frozenset({"table", "td", "th", "html", "body"})
 #: Elements nested deeper are put side by side at this depth; their text stays.
 MAX_DEPTH = 150
+#: Cells with longer or more lines are written as blocks of their own.
+CELL_WIDTH, CELL_LINES = 60, 8
 
 
 @dataclass(slots=True)
@@ -234,7 +236,7 @@ def _rows(node: Node) -> Iterator[Node]:
 
 
 def _table(node: Node) -> list[str]:
-    """Rows of cells; a column is as wide as its widest line, and wide cells span columns."""
+    """Rows of cells; a column is as wide as its widest short cell, and long cells stand alone."""
     rows: list[list[tuple[int, list[str]]]] = []
     out: list[list[str] | None] = []
     for row in _rows(node):
@@ -250,7 +252,7 @@ def _table(node: Node) -> list[str]:
     for row in rows:
         at = 0
         for span, lines in row:
-            if span == 1:
+            if span == 1 and not _is_long(lines):
                 widths[at] = max(widths.get(at, 0), *map(len, lines), 0)
             at += span
     text, waiting = [], iter(rows)
@@ -258,17 +260,30 @@ def _table(node: Node) -> list[str]:
         if own is not None:
             text += own
             continue
-        row = next(waiting)
-        for k in range(max(1, *(len(lines) for _, lines in row))):
-            at, line = 0, ""
-            for span, lines in row:
-                room = sum(widths.get(c, 0) + 2 for c in range(at, at + span)) - 2
-                line += (lines[k] if k < len(lines) else "").ljust(room) + "  "
-                at += span
-            text.append(line.rstrip())
+        at, side_by_side = 0, []
+        for span, lines in next(waiting):
+            if _is_long(lines):
+                text += _aligned(side_by_side) if side_by_side else []
+                text += lines
+                side_by_side = []
+            else:
+                side_by_side.append((sum(widths[c] + 2 for c in range(at, at + span) if c in widths), lines))
+            at += span
+        text += _aligned(side_by_side) if side_by_side else []
     return text
 
 
+def _is_long(lines: list[str]) -> bool:
+    """Whether a cell stands on lines of its own, since aligning others with it would take much space."""
+    return len(lines) > CELL_LINES or any(len(line) > CELL_WIDTH for line in lines)
+
+
+def _aligned(cells: list[tuple[int, list[str]]]) -> list[str]:
+    """Lines of neighbouring cells, each filled up to its room."""
+    depth = max(1, *(len(lines) for _, lines in cells))
+    return ["".join((lines[k] if k < len(lines) else "").ljust(room - 2) + "  " for room, lines in cells).rstrip() for k in range(depth)]
+
+
 def page_text(page: str) -> str:
     """All visible text of a page."""
     return "\n".join(_lines(parse(page))).strip("\n")

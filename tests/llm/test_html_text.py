@@ -46,3 +46,12 @@ def test_deep_nesting_and_odd_rows(spark):
     rows = [(1, deep), (2, None), (3, "<p>a"), (3, "<p>a")]
     pages = spark.createDataFrame(rows, "page_id long, text string")
     assert sorted((r[0], r[1] or "-") for r in pages.select("page_id", visible_text(pages.text)).collect()) == [(1, "core"), (2, "-"), (3, "a"), (3, "a")]
+
+
+def test_long_cells_stand_alone():
+    article = "An article in a layout table. " * 3000
+    rows = "".join(f"<tr><td>{k}<td>b" for k in range(400))
+    page = f"<table><tr><td>menu<td>{article}<td>ad{rows}<tr><td colspan=999>wide<td>end</table>"
+    text = page_text(page)
+    assert len(text) < len(page) * 1.2
+    assert text.startswith("menu\nAn article") and "\nad\n" in text and "\n7     b\n" in text
