@@ -135,10 +135,14 @@ def _after_scheme(url: Column) -> Column:
     return F.when(at > 0, F.substr(url, at + 3))
 
 
-def _possible_keys(host: Column, path: Column, lengths: list[int]) -> Column:
-    """Keys that could fit a URL, longest first; of equally long ones, the longer host first."""
-    parts = F.split(host, r"\.")
-    parents = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))
+def _possible_keys(host: Column, path: Column, lengths: list[int], labels: list[int]) -> Column:
+    """Keys that could fit a URL, longest first; of equally long ones, the longer host first.
+
+    Only parent domains with as many labels as some rule's host are tried, and only path
+    starts as long as some rule's.
+    """
+    own = F.size(F.split(host, r"\."))
+    parents = F.array_compact(F.array(*[F.when(own >= n, F.substring_index(host, ".", -n)) for n in labels]).cast("array<string>"))
     starts = F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: n <= F.length(path))
     starts = F.transform(starts, lambda n: F.substr(path, F.lit(1), n))
     keys = F.flatten(F.transform(parents, lambda h: F.transform(starts, lambda p: F.concat(h, p))))
@@ -157,10 +161,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url", defa
     none fits).  A URL that is null or has no ``://`` has an empty host and path
     and fits no rule.  An empty table gives an empty result.
     """
-    rules = rules.select("verdict", F.concat("host", "path").alias("key"), F.length("path").alias("n")).where("key is not null")
+    rules = rules.select("verdict", F.concat("host", "path").alias("key"), F.length("path").alias("n"), F.size(F.split("host", r"\.")).alias("labels"))
+    rules = rules.where("key is not null")
     lengths = sorted(r.n for r in rules.select("n").distinct().collect())
+    labels = sorted(r.labels for r in rules.select("labels").distinct().collect())
     url = F.col(url_column)
-    keys = _possible_keys(url_host(url), url_path(url), lengths)
+    keys = _possible_keys(url_host(url), url_path(url), lengths, labels)
     universe = pages.select(F.explode(keys).alias("key"))
     verdicts = sorted(r.verdict for r in rules.select("verdict").distinct().collect())
     cascades = {v: build_cascade(rules.where(F.col("verdict") == v).select("key"), universe) for v in verdicts}

@@ -49,3 +49,12 @@ def test_cascade_is_exact_over_its_universe(spark, monkeypatch):
 
     inside = cascade.contains(np.array([(r.h1, r.h2) for r in hashed]))
     assert {r.key for r, i in zip(hashed, inside, strict=True) if i} == set(keys[:700])
+
+
+def test_hosts_with_very_many_labels(spark):
+    rules = spark.createDataFrame([("block", "a.b", "/x")], "verdict string, host string, path string")
+    hosts = ["a." * 4000 + "a.b", "b." * 4000 + "b"]
+    pages = spark.createDataFrame([(f"http://{host}/xy",) for host in hosts], "url string")
+    keys = url_filter._possible_keys(url_filter.url_host(pages.url), url_filter.url_path(pages.url), [2], [2])
+    assert [r[0] for r in pages.select(keys).collect()] == [["a.b/x"], ["b.b/x"]]
+    assert [r.judged.verdict for r in judge_urls(pages, rules).orderBy("url").collect()] == ["block", "allow"]
