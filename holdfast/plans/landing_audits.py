@@ -271,7 +271,9 @@ SKETCH_LOG_ENTRIES = 14
 
 def approx_distinct_sales_per_store_day(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct sales per store and day from a theta sketch of bounded memory."""
-    sketch = F.theta_sketch_agg("sale_id", SKETCH_LOG_ENTRIES)
+    # Sketches skip empty strings, which are ids like others; their hashes are not skipped.
+    sale = F.when(F.col("sale_id").isNotNull(), F.xxhash64("sale_id"))
+    sketch = F.theta_sketch_agg(sale, SKETCH_LOG_ENTRIES)
     found = _landing(spark, folder).groupBy("batch_date", "store_id").agg(sketch.alias("_sketch"))
     return found.select("batch_date", "store_id", F.theta_sketch_estimate("_sketch").cast("long").alias("est_sales"))
 
