@@ -31,7 +31,7 @@ LENGTH = 200
 ANCHOR = 48
 BLOCK_BYTES = 1 << 20
 LONGEST_RUN = 1024
-RUNS = "id struct<doc:long,own:long>, start int, strings int, places int, anchor long, piece long"
+RUNS = "id struct<doc:long,own:int>, start int, strings int, places int, anchor long, piece long"
 
 
 def _runs(data: np.ndarray, offsets: np.ndarray, length: int, anchor: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -150,7 +150,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
     may cut characters).  A null text counts as empty; texts shorter than
     ``length`` keep everything.  Other columns are ignored.
     """
-    own = F.struct(F.col("doc_id").cast("long").alias("doc"), F.xxhash64("text").alias("own"))
+    own = F.struct(F.col("doc_id").cast("long").alias("doc"), F.hash("text").alias("own"))
     docs = docs.select(own.alias("id"), "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +161,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
 
     runs = materialize(docs.mapInArrow(cut, RUNS), "text-runs")
     shared = runs.groupBy("anchor").agg(F.sum("places").alias("places")).where("places > 1").select("anchor")
-    runs = materialize(runs.join(shared.hint("merge"), "anchor"), "shared-runs")
+    runs = materialize(runs.drop("places").join(shared.hint("merge"), "anchor"), "shared-runs")
     pieces = runs.groupBy("anchor", "piece").agg(F.count("*").alias("weight"), F.min(F.struct("id", "start", "strings")).alias("at"))
     pieces = materialize(pieces.select("anchor", "piece", "weight", "at.*"), "pieces")
     size = F.sum(F.col("strings") + length).alias("size")
