@@ -2,7 +2,11 @@
 
 Each stage takes the session, the documents that the stage before it kept, and
 the folder of tables; its result is stored and read again by the next.  All but
-the last return the columns of the documents they got.
+the last return the columns of the documents they got, whatever else those are.
+
+Rows are told apart by their place, not by their id: those without an id, or with
+one that others have, are documents like all others.  A null text counts as empty.
+An empty table goes through all stages and stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,32 +21,54 @@ from holdfast.session import materialize
 from holdfast.sources.tables import read_table
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents, stored with a number of their own in ``_row``."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Numbered documents but those whose number is in ``rows``."""
+    return docs.join(rows.select("_row").distinct(), "_row", "leftanti").drop("_row")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts; a null text is judged like an empty one."""
     model = train_on_labelled(spark, docs, folder)
     return docs.where(quality_score(model, spark, F.col("text")) >= ACCEPTED)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; others without an id stay."""
-    return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "leftanti").select(docs.columns)
+    """The document with the smallest id of each group of near duplicates, repeated rows included.
+
+    Empty texts have no duplicates.  A document without an id stays only if none of its
+    group has one.
+    """
+    docs = _numbered(docs)
+    found = near_duplicates(docs.select(F.col("_row").alias("doc_id"), "text"))
+    groups = found.select(F.col("doc_id").alias("_row"), "component_id").join(docs.select("_row", "doc_id"), "_row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("first"))
+    return _without(docs, groups.join(first.select("first._row"), "_row", "leftanti"))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that repeat no benchmark item."""
-    found = find_benchmark_passages(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "leftanti").select(docs.columns)
+    """Documents that repeat no benchmark item; with an empty benchmark, all of them."""
+    docs = _numbered(docs)
+    texts = docs.select(F.col("_row").alias("doc_id"), "text")
+    found = find_benchmark_passages(texts, read_table(spark, folder, "benchmark"))
+    return _without(docs, found.withColumnRenamed("doc_id", "_row"))
 
 
 def hide_live_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with a mask in place of each secret that only one owner has."""
-    text = mask_secrets(F.col("text"), F.col("secrets"))
-    found = find_secrets(docs, keep=tuple(docs.columns)).withColumn("text", text)
+    """All documents, with a mask in place of each live secret; ``n_chars`` follows the text."""
+    whole = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("_document"))
+    found = find_secrets(whole, keep=("_document",))
+    text = mask_secrets(F.col("_document.text"), F.col("secrets"))
+    found = found.select("_document.*", text.alias("_masked")).withColumn("text", F.col("_masked")).drop("_masked")
     return found.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars")).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids in place of the texts."""
+    """Token ids in place of the texts; a null text has none."""
     return encode_documents(docs, default_vocabulary()).drop("text")
 
 
