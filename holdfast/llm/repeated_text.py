@@ -150,7 +150,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
     may cut characters).  A null text counts as empty; texts shorter than
     ``length`` keep everything.  Other columns are ignored.
     """
-    own = F.struct(F.col("doc_id").cast("long").alias("doc"), F.hash("text").alias("own"))
+    # 24 bits of its text's hash tell a row from others with its id; the key is stored with every run.
+    own = F.struct(F.col("doc_id").cast("long").alias("doc"), F.hash("text").bitwiseAND(0xFFFFFF).alias("own"))
     docs = docs.select(own.alias("id"), "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
