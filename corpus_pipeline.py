@@ -22,8 +22,12 @@ from holdfast.sources.tables import read_table
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents, stored with a number of their own in ``_row``."""
-    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    """The documents with a number of their own in ``_row``.
+
+    A stage's input is a stored table, so a row has the same place, and with it the same
+    number, every time it is read.
+    """
+    return docs.withColumn("_row", F.monotonically_increasing_id())
 
 
 def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
