@@ -31,7 +31,7 @@ LENGTH = 200
 ANCHOR = 48
 BLOCK_BYTES = 1 << 20
 LONGEST_RUN = 1024
-RUNS = "id struct<doc:long,own:int>, start int, strings int, places int, anchor long, piece long"
+RUNS = "id long, start int, strings int, places int, anchor long, piece long"
 
 
 def _runs(data: np.ndarray, offsets: np.ndarray, length: int, anchor: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -150,9 +150,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
     may cut characters).  A null text counts as empty; texts shorter than
     ``length`` keep everything.  Other columns are ignored.
     """
-    # 24 bits of its text's hash tell a row from others with its id; the key is stored with every run.
-    own = F.struct(F.col("doc_id").cast("long").alias("doc"), F.hash("text").bitwiseAND(0xFFFFFF).alias("own"))
-    docs = docs.select(own.alias("id"), "text")
+    doc = F.col("doc_id").cast("long")
+    # The key is stored with every run.  Ids serve as they are, unless rows share one or lack it.
+    unclear = docs.groupBy(doc.alias("doc")).agg(F.count("*").alias("rows")).where("rows > 1 or doc is null")
+    own = doc if unclear.isEmpty() else F.xxhash64(F.coalesce(doc, F.lit(-1)), "text")
+    docs = docs.select(own.alias("id"), doc.alias("doc"), "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -282,7 +284,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             edges = [0, *(e for m in merged for e in (m["start"], m["end"])), len(data)]
             removed.append(merged)
             kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
-        yield pa.record_batch([batch["id"].field("doc"), pa.array(removed, kind), pa.array(kept, pa.binary())], ["doc_id", "removed", "kept"])
+        yield pa.record_batch([batch["doc"], pa.array(removed, kind), pa.array(kept, pa.binary())], ["doc_id", "removed", "kept"])
 
 
 def deduplicate_passages(spark: SparkSession, folder: str) -> DataFrame:
