@@ -12,16 +12,19 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.enrich import drop_reasons
 from holdfast.operators.refine import COPIES, KEEP_ALL, LATEST, counted, total_copies
-from holdfast.operators.report import latest_per_sale, upsert_latest
+from holdfast.operators.report import latest_per_sale
 from holdfast.plans.daily import run_in_order, stored_report
 from holdfast.plans.pipeline import full_replay, replay_report, report_rows
 from holdfast.plans.replay import Replay
 from holdfast.schemas import HOLD_COLUMNS, LANDING_COLUMNS, QTY_MISSING, REPORT_COLUMNS, VENDOR_MISSING
 from holdfast.session import materialize, work_folder
 from holdfast.sources import zones
+from holdfast.sources.merged_table import MergedTable
 from holdfast.sources.tables import batch_day_range, read_sales_tables
 from holdfast.sources.zones import ZoneStore
 
+#: Rows in each part of a day of the sales fact table.
+PART_ROWS = 2_000_000
 
 # These jobs store zones under ``root``, one folder a day, days without rows included.  A
 # rerun replaces them; without ``root`` a new folder is taken.
@@ -269,15 +272,19 @@ def report_per_sale(spark: SparkSession, folder: str) -> DataFrame:
     return latest_per_sale(replay_report(spark, folder)).select(*REPORT_COLUMNS, "batch_date")
 
 
-def upsert_sales_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """The per-sale fact table after merging every day's report in date order.
+def upsert_sales_fact(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The latest reported row of each sale, in a table that every day's report is merged into in date order.
 
-    Latest-wins merging is associative, so merging all days' rows at once into
-    the empty table equals merging them day by day.
+    The table is kept under ``root``; merging the same days again changes nothing there.
+    Without ``root`` a new folder is taken.
     """
-    report = replay_report(spark, folder)
-    empty = spark.createDataFrame([], report.schema)
-    return upsert_latest(empty, report).select(*REPORT_COLUMNS, "batch_date")
+    report = materialize(replay_report(spark, folder), "report", partition_by="batch_date")
+    days = report.groupBy("batch_date").count().orderBy("batch_date").collect()
+    buckets = 1 + max((day["count"] for day in days), default=0) // PART_ROWS
+    table = MergedTable(spark, root or work_folder(spark, "sales-fact"), buckets)
+    for day in days:
+        table.merge(report.where(F.col("batch_date") == F.lit(day.batch_date)))
+    return table.read().select(*REPORT_COLUMNS, "batch_date")
 
 
 def double_counted_sales(spark: SparkSession, folder: str) -> DataFrame:
