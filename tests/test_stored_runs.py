@@ -7,9 +7,10 @@ import pytest
 from rows import D1, D2, D3, hold_df, landing_df, products_df, rates_df, sale, vendors_df
 
 from holdfast.plans.daily import run_range, stored_report
-from holdfast.plans.stored_runs import recover_rejects, restate, withdraw_dump, zone_counts
-from holdfast.session import work_folder
+from holdfast.plans.stored_runs import net_changes, recover_rejects, restate, withdraw_dump, zone_counts
+from holdfast.session import checkpoint_root, work_folder
 from holdfast.sources import zones
+from holdfast.sources.manifest import names_in
 from holdfast.sources.tables import Dimensions
 from holdfast.sources.zones import ZoneStore
 
@@ -50,6 +51,24 @@ def test_inventory(run):
         zone_counts(store, D1, D3 + dt.timedelta(days=1))
 
 
+def test_a_stored_run_leaves_no_intermediate_copies(spark, run):
+    store, dims = run
+
+    def copies():
+        return {name for name in names_in(spark, checkpoint_root(spark)) if name.startswith("replay-")}
+
+    before = copies()
+    run_range(store, landing_df(spark, ROWS), hold_df(spark, []), dims, D1, D3)
+    assert copies() <= before
+    assert store.read_zone(zones.VALID).count() == 4
+
+
+def test_net_changes_tell_nulls_and_copies_apart(spark):
+    rows = [("a", None, -1), ("a", None, 1), (None, "a", 1), ("b", "c", 1), ("b", "c", 1), ("b", "c", -1), ("d", "d", -1)]
+    got = net_changes(spark.createDataFrame(rows, "x string, y string, change int"), ["x", "y"])
+    assert _rows(got) == Counter([(None, "a", 1), ("b", "c", 1), ("d", "d", -1)])
+
+
 def test_withdrawn_dump_changes_later_days(spark, run):
     store, dims = run
     before = _rows(stored_report(store))
