@@ -6,7 +6,7 @@ from collections import Counter
 import brute
 from rows import D1, D2, D3, held, hold_df, landing_df, products_df, rates_df, sale, vendors_df
 
-from holdfast.operators.refine import KEEP_ALL, LATEST, refine_day
+from holdfast.operators.refine import KEEP_ALL, LATEST, next_hold, refine_day
 from holdfast.plans.daily import run_days
 from holdfast.plans.replay import replay
 from holdfast.schemas import HOLD_COLUMNS, QTY_MISSING, VENDOR_MISSING
@@ -29,6 +29,21 @@ def test_reason_prefers_quantity(spark):
     assert out == Counter({("hold", "A", None, None, QTY_MISSING, "P1"): 1})
 
 
+def test_next_hold_is_the_refined_hold_and_is_never_broadcast(spark):
+    prev = hold_df(spark, [
+        held("A", None, "V1", QTY_MISSING), held("A", 4, None, VENDOR_MISSING), held("B", 2, None, VENDOR_MISSING),
+        held("C", 2, None, VENDOR_MISSING), held(None, 2, None, VENDOR_MISSING),
+    ])
+    quiet = [sale("A", None, None, D2), sale("C", None, "V3", D2, product="P2"), sale("E", 1, None, D2), sale(None, 1, None, D2)]
+    for rows in (quiet[:1] + quiet[2:], quiet, [sale("B", 3, "V2", D2), sale("F", 3, "V2", D2)]):
+        landing = clean_landing(landing_df(spark, rows))
+        for policy in (KEEP_ALL, LATEST):
+            got = next_hold(landing, prev, policy)
+            assert Counter(got.collect()) == Counter(refine_day(landing, prev, policy).counted_hold().collect())
+            plan = got._jdf.queryExecution().executedPlan().toString()
+            assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_backfill_and_new_values_win(spark):
     prev = hold_df(spark, [held("A", None, "V1", QTY_MISSING), held("B", 2, None, VENDOR_MISSING)])
     landing = clean_landing(
