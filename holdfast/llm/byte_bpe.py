@@ -66,6 +66,11 @@ class Vocabulary:
         self.fits: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
 
+    def forget(self) -> None:
+        """Free what was remembered; a worker process that waits or decodes needs none of it."""
+        self.fits.clear()
+        self.known.clear()
+
     def merged(self, piece: bytes) -> list[int]:
         """Tokens of a short piece by merging its lowest-ranked pair again and again."""
         parts = [piece[i : i + 1] for i in range(len(piece))]
@@ -154,13 +159,16 @@ def encode_text(text: Column, vocabulary: str) -> Column:
 
     def encode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = load_vocabulary(vocabulary)
-        for part in parts:
-            done = []
-            for at in range(0, max(1, len(part)), TEXTS_AT_ONCE):
-                ids = [tokens.encode(t or "") for t in part.slice(at, TEXTS_AT_ONCE).to_pylist()]
-                ends = np.cumsum([0, *map(len, ids)])
-                done.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate([np.zeros(0, np.int32), *ids])))
-            yield pa.concat_arrays(done)
+        try:
+            for part in parts:
+                done = []
+                for at in range(0, max(1, len(part)), TEXTS_AT_ONCE):
+                    ids = [tokens.encode(t or "") for t in part.slice(at, TEXTS_AT_ONCE).to_pylist()]
+                    ends = np.cumsum([0, *map(len, ids)])
+                    done.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate([np.zeros(0, np.int32), *ids])))
+                yield pa.concat_arrays(done)
+        finally:
+            tokens.forget()
 
     return F.arrow_udf(encode, "array<int>")(text)
 

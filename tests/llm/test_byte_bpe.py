@@ -1,6 +1,7 @@
 import base64
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -42,3 +43,17 @@ def test_round_trip_with_nulls_and_clashing_columns(spark, reference):
     back = [r[0] for r in nulls.select(decode_tokens(F.col("ids"), default_vocabulary())).collect()]
     assert back[0] is None and back[1] == b"" and back[2] == reference.decode_bytes([65, 66])
     assert encode_documents(docs.limit(0), default_vocabulary()).count() == 0
+
+
+def test_workers_keep_no_words_after_a_task(spark):
+    path = default_vocabulary()
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(made_up_texts())], "doc_id long, text string")
+    encode_documents(docs, path).selectExpr("sum(size(token_ids))").collect()
+
+    def remembered(batches):
+        for _ in batches:
+            vocabulary = load_vocabulary(path)
+            yield pa.RecordBatch.from_pydict({"n": [len(vocabulary.known) + len(vocabulary.fits)]})
+
+    counts = spark.range(64).repartition(16).mapInArrow(remembered, "n long").collect()
+    assert counts and all(r.n == 0 for r in counts)
