@@ -5,11 +5,14 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import brute
 import pytest
+from rows import D1, D2, hold_df, landing_df, sale
 
 from holdfast.operators.refine import KEEP_ALL, LATEST
 from holdfast.plans import history
 from holdfast.plans.pipeline import full_replay
+from holdfast.plans.replay import replay
 from holdfast.schemas import HOLD_COLUMNS, LANDING_COLUMNS, REPORT_COLUMNS
+from holdfast.session import materialize_for_now
 from holdfast.sources.tables import batch_day_range, read_sales_tables
 
 
@@ -72,3 +75,17 @@ def test_report_rows_equal_model(spark, small):
                               vend["vendor_name"], _usd(amount, r["exchange_rate"]), day)] += 1
     got = Counter(tuple(r[c] for c in REPORT_COLUMNS + ["batch_date"]) for r in history.replay_days(spark, small).collect())
     assert got == want
+
+
+def test_landing_is_joined_to_the_held_sales_once(spark, monkeypatch):
+    plans = []
+
+    def store(df, name, partition_by=None):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return materialize_for_now(df, name, partition_by)
+
+    monkeypatch.setattr("holdfast.plans.replay.materialize_for_now", store)
+    landing = landing_df(spark, [sale("a", None, "V1", D1), sale("a", 2, "V1", D2), sale("b", 1, "V1", D1)])
+    result = replay(landing, hold_df(spark, []), D1, D2)
+    assert sorted((r.sale_id, r.batch_date) for r in result.valid.collect()) == [("a", D2), ("b", D1)]
+    assert plans[0].count("Join") == 1

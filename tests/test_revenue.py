@@ -5,9 +5,14 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql.functions import broadcast
+from rows import D1, D2, D3, TS, landing_df, products_df, rates_df, sale, vendors_df
 
+from holdfast.operators.report import latest_per_sale
 from holdfast.plans import forecast, history, revenue
+from holdfast.plans.pipeline import report_rows
 from holdfast.plans.revenue import sales_report
+from holdfast.sources.tables import Dimensions
 
 
 def close(a, b):
@@ -181,3 +186,26 @@ def test_forecast_within_flat_mean_error_on_held_out_week(spark, small, report):
     err_model = sum(abs(pred[k] - actual[k]) for k in actual)
     err_flat = sum(abs(means[k[0]] - actual[k]) for k in actual)
     assert err_model <= 1.1 * err_flat
+
+
+def _relisted(spark):
+    """Sales on several days and lookups that list some codes twice or not at all."""
+    landing = landing_df(spark, [
+        sale("a", 2, "V1", D1), sale("a", 3, "V1", D2), sale("a", -3, "V2", D2), sale("a", 9, "V1", D3, product="P9"),
+        sale("b", 1, "V1", D1, amount=5.0), sale("b", 1, "V1", D1, amount=7.0), sale("b", 1, "V1", D2, currency="XXX"),
+        sale("c", -4, "V1", D1, product="P2", currency="EUR"), sale("c", 1, None, D2), sale(None, 1, "V1", D1),
+    ]).where("vendor_id is not null")
+    dims = Dimensions(
+        products=broadcast(products_df(spark, [("P1", "Pen", 2, "USD", TS), ("P2", "Cup", 3, "USD", TS), ("P2", "Cup", 5, "USD", TS)])),
+        vendors=broadcast(vendors_df(spark, [(v, n, *[None] * 5, TS) for v, n in (("V1", "One"), ("V1", "Uno"), ("V2", "Two"))])),
+        rates=broadcast(rates_df(spark, [("Dollar", "USD", 1.0, TS), ("Dollar", "USD", 1.0, TS), ("Euro", "EUR", 0.5, TS)])),
+    )
+    return landing, dims
+
+
+def test_latest_row_of_a_sale_is_picked_before_it_is_enriched(spark):
+    landing, dims = _relisted(spark)
+    got = history.latest_reported(landing, dims)
+    want = latest_per_sale(report_rows(landing, dims, "batch_date"))
+    assert Counter(map(tuple, got.select(want.columns).collect())) == Counter(map(tuple, want.collect()))
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
