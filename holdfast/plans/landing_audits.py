@@ -25,6 +25,9 @@ LANDING_ALL = [
     "line_no",
 ]
 
+#: Landing rows that one task compares with each other.
+ROWS_A_TASK = 500_000
+
 
 def _landing(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "sale_landing")
@@ -35,19 +38,33 @@ def _count_if(cond: Column, name: str) -> Column:
 
 
 def landing_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Per batch day and store: rows, distinct rows, missing values, distinct sales, incomplete rows."""
+    """Per batch day and store: rows, distinct rows, missing values, distinct sales, incomplete rows.
+
+    Equal rows are counted first, then the rows of each sale, then those of the dump, so no
+    row is copied for each kind of distinct count.  The number of tasks grows with the
+    landing, so the memory of each does not.
+    """
     landing = _landing(spark, folder)
-    return landing.groupBy("batch_date", "store_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.countDistinct(F.struct(*LANDING_ALL)).alias("distinct_rows"),
-        _count_if(clean("sale_id").isNull(), "null_sale_id"),
-        _count_if(F.col("quantity_sold").isNull(), "null_quantity"),
-        _count_if(clean("vendor_id").isNull(), "null_vendor"),
-        _count_if(clean("product_id").isNull(), "null_product"),
-        _count_if(clean("sale_currency").isNull(), "null_currency"),
-        _count_if(F.col("sale_date").isNull(), "null_sale_date"),
-        F.countDistinct("sale_id").alias("distinct_sales"),
-        _count_if(F.col("quantity_sold").isNull() | clean("vendor_id").isNull(), "incomplete"),
+    placed = landing.repartition(1 + landing.count() // ROWS_A_TASK, "batch_date", "store_id", "sale_id")
+    rows = placed.groupBy(*LANDING_ALL).agg(F.count(F.lit(1)).alias("rows"))
+    found = {
+        "null_sale_id": clean("sale_id").isNull(),
+        "null_quantity": F.col("quantity_sold").isNull(),
+        "null_vendor": clean("vendor_id").isNull(),
+        "null_product": clean("product_id").isNull(),
+        "null_currency": clean("sale_currency").isNull(),
+        "null_sale_date": F.col("sale_date").isNull(),
+        "incomplete": F.col("quantity_sold").isNull() | clean("vendor_id").isNull(),
+    }
+    sales = rows.groupBy("batch_date", "store_id", "sale_id").agg(
+        F.sum("rows").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        *[F.sum(F.when(wanted, F.col("rows")).otherwise(0)).alias(name) for name, wanted in found.items()],
+    )
+    total = {name: F.sum(name).alias(name) for name in ("rows", "distinct_rows", *found)}
+    incomplete = total.pop("incomplete")
+    return sales.groupBy("batch_date", "store_id").agg(
+        *total.values(), F.count("sale_id").alias("distinct_sales"), incomplete
     )
 
 
