@@ -203,9 +203,23 @@ def _relisted(spark):
     return landing, dims
 
 
+def _wide_rows_shuffled(df):
+    return [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines()
+            if "Exchange hashpartitioning" in line and "product_name" in line]
+
+
 def test_latest_row_of_a_sale_is_picked_before_it_is_enriched(spark):
     landing, dims = _relisted(spark)
     got = history.latest_reported(landing, dims)
     want = latest_per_sale(report_rows(landing, dims, "batch_date"))
     assert Counter(map(tuple, got.select(want.columns).collect())) == Counter(map(tuple, want.collect()))
     assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_counted_report_gives_the_same_sample(spark):
+    landing, dims = _relisted(spark)
+    rows = report_rows(landing, dims, "batch_date", "store_id")
+    got = revenue.sample_rows(revenue.counted_report(landing, dims), 0.5, 3)
+    want = revenue.sample_rows(rows, 0.5, 3)
+    assert Counter(map(tuple, got.select(want.columns).collect())) == Counter(map(tuple, want.collect()))
+    assert _wide_rows_shuffled(want) and not _wide_rows_shuffled(got)
