@@ -5,14 +5,15 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import brute
 import pytest
-from rows import D1, D2, hold_df, landing_df, sale
+from rows import D1, D2, held, hold_df, landing_df, sale
 
 from holdfast.operators.refine import KEEP_ALL, LATEST
 from holdfast.plans import history
 from holdfast.plans.pipeline import full_replay
 from holdfast.plans.replay import replay
-from holdfast.schemas import HOLD_COLUMNS, LANDING_COLUMNS, REPORT_COLUMNS
-from holdfast.session import materialize_for_now
+from holdfast.schemas import HOLD_COLUMNS, LANDING_COLUMNS, QTY_MISSING, REPORT_COLUMNS
+from holdfast.session import checkpoint_root, materialize_for_now
+from holdfast.sources.manifest import names_in
 from holdfast.sources.tables import batch_day_range, read_sales_tables
 
 
@@ -89,3 +90,29 @@ def test_landing_is_joined_to_the_held_sales_once(spark, monkeypatch):
     result = replay(landing, hold_df(spark, []), D1, D2)
     assert sorted((r.sale_id, r.batch_date) for r in result.valid.collect()) == [("a", D2), ("b", D1)]
     assert plans[0].count("Join") == 1
+
+
+def test_sales_that_never_wait_are_not_stored_again(spark):
+    rows = [sale(f"S{k}", 1, "V1", D1) for k in range(300)] + [sale("H", None, "V1", D1), sale("H", 2, "V1", D2), sale(None, 1, "V1", D2)]
+    root = checkpoint_root(spark)
+    before = set(names_in(spark, root))
+    result = replay(landing_df(spark, rows), hold_df(spark, []), D1, D2)
+    stored = [spark.read.parquet(f"{root}/{name}") for name in set(names_in(spark, root)) - before]
+    assert sum(part.count() for part in stored) < 30
+    assert result.valid.count() == 302
+
+
+@pytest.mark.parametrize("whole_hold", [True, False])
+def test_sales_that_share_a_bit(spark, monkeypatch, whole_hold):
+    rows = [sale("A", 1, "V1", D1), sale("A", 1, "V1", D2), sale("B", None, "V1", D1), sale("B", 2, "V1", D2), sale("C", None, "V1", D2)]
+    opening = hold_df(spark, [held("D", None, "V1", QTY_MISSING)])
+
+    def found():
+        result = replay(landing_df(spark, rows), opening, D1, D2, whole_hold=whole_hold)
+        tables = (result.valid, result.history, result.releases)
+        return [Counter(map(tuple, table.collect())) for table in tables]
+
+    apart = found()
+    assert sum(apart[0].values()) == 3
+    monkeypatch.setattr("holdfast.plans.replay.BITS", 1)
+    assert found() == apart
