@@ -44,6 +44,13 @@ def test_next_hold_is_the_refined_hold_and_is_never_broadcast(spark):
             assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 
+def test_next_hold_deals_landing_and_hold_out_only_a_few_times(spark):
+    landing = clean_landing(landing_df(spark, [sale("A", None, None, D2), sale("B", 3, "V2", D2)]))
+    got = next_hold(landing, hold_df(spark, [held("A", None, "V1", QTY_MISSING)]))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 8
+
+
 def test_backfill_and_new_values_win(spark):
     prev = hold_df(spark, [held("A", None, "V1", QTY_MISSING), held("B", 2, None, VENDOR_MISSING)])
     landing = clean_landing(

@@ -51,6 +51,18 @@ def test_inventory(run):
         zone_counts(store, D1, D3 + dt.timedelta(days=1))
 
 
+def test_counting_many_days_asks_for_the_days_of_a_zone_once(run):
+    asked = []
+
+    class Watched(ZoneStore):
+        def written_days(self, zone):
+            asked.append(zone)
+            return super().written_days(zone)
+
+    zone_counts(Watched(run[0].spark, run[0].root), D1, D3)
+    assert sorted(asked) == ["hold", "priced", "usd", "valid"]
+
+
 def test_a_stored_run_leaves_no_intermediate_copies(spark, run):
     store, dims = run
 
