@@ -63,6 +63,21 @@ def test_counting_many_days_asks_for_the_days_of_a_zone_once(run):
     assert sorted(asked) == ["hold", "priced", "usd", "valid"]
 
 
+def test_a_run_stores_its_large_zones_where_the_rows_are(spark, run):
+    in_place = set()
+
+    class Watched(ZoneStore):
+        def write_days(self, zone, df, days):
+            if self._in_place:
+                in_place.add(zone)
+            return super().write_days(zone, df, days)
+
+    store = Watched(spark, work_folder(spark, "test-in-place"))
+    run_range(store, landing_df(spark, ROWS), hold_df(spark, []), run[1], D1, D3)
+    assert in_place == {zones.VALID, zones.HOLD, zones.PRICED, zones.USD}
+    assert _rows(zone_counts(store, D1, D3)) == _rows(zone_counts(run[0], D1, D3))
+
+
 def test_a_stored_run_leaves_no_intermediate_copies(spark, run):
     store, dims = run
 
