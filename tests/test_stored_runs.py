@@ -63,18 +63,23 @@ def test_counting_many_days_asks_for_the_days_of_a_zone_once(run):
     assert sorted(asked) == ["hold", "priced", "usd", "valid"]
 
 
-def test_a_run_stores_its_large_zones_where_the_rows_are(spark, run):
-    in_place = set()
+class PlacesWatched(ZoneStore):
+    """Notes the zones that are written without a shuffle."""
+
+    def __init__(self, spark, root):
+        super().__init__(spark, root)
+        self.places = set()
+
+    def write_days(self, zone, df, days):
+        if self._in_place:
+            self.places.add(zone)
+        return super().write_days(zone, df, days)
 
-    class Watched(ZoneStore):
-        def write_days(self, zone, df, days):
-            if self._in_place:
-                in_place.add(zone)
-            return super().write_days(zone, df, days)
 
-    store = Watched(spark, work_folder(spark, "test-in-place"))
+def test_a_run_stores_its_large_zones_where_the_rows_are(spark, run):
+    store = PlacesWatched(spark, work_folder(spark, "test-in-place"))
     run_range(store, landing_df(spark, ROWS), hold_df(spark, []), run[1], D1, D3)
-    assert in_place == {zones.VALID, zones.HOLD, zones.PRICED, zones.USD}
+    assert store.places == {zones.VALID, zones.HOLD, zones.PRICED, zones.USD}
     assert _rows(zone_counts(store, D1, D3)) == _rows(zone_counts(run[0], D1, D3))
 
 
@@ -150,3 +155,10 @@ def test_restated_price_changes_only_its_days(spark):
     assert _rows(store.read_zone(zones.HOLD)) == hold
     assert store.read_day(zones.USD, D2).inputFiles() == untouched
     assert all(r[3] == 0 for r in restate(store, new, new).collect())
+
+
+def test_corrections_store_large_zones_where_the_rows_are(spark, run):
+    store, dims = PlacesWatched(spark, run[0].root), run[1]
+    dearer = Dimensions(products_df(spark, [("P1", "Cup", 11, "USD", None)]), dims.vendors, dims.rates)
+    assert restate(store, dims, dearer).count() == 2
+    assert store.places == {zones.PRICED, zones.USD}
