@@ -159,6 +159,9 @@ def test_restated_price_changes_only_its_days(spark):
 
 def test_corrections_store_large_zones_where_the_rows_are(spark, run):
     store, dims = PlacesWatched(spark, run[0].root), run[1]
+    assert recover_rejects(store, dims).count() == 1
+    assert store.places == {zones.USD}
+    store.places.clear()
     dearer = Dimensions(products_df(spark, [("P1", "Cup", 11, "USD", None)]), dims.vendors, dims.rates)
     assert restate(store, dims, dearer).count() == 2
     assert store.places == {zones.PRICED, zones.USD}
